@@ -1,0 +1,21 @@
+"""Size checks that guard broadcast joins.
+
+A side is broadcast only when it is known to be small: its row count is
+measured once (a cheap aggregate over a small, fixed-size dimension) and
+compared with a bound. Larger sides fall back to a shuffled join, which also
+lets adaptive execution pick a strategy at runtime.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a dimension may have to be broadcast to every task.
+BROADCAST_ROW_LIMIT = 1_000_000
+
+
+def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Mark ``df`` for broadcast when it holds at most ``row_limit`` rows; else return it as is."""
+    rows = df.limit(row_limit + 1).count()
+    return F.broadcast(df) if rows <= row_limit else df
