@@ -248,3 +248,33 @@ FROM (SELECT itemid, min(timestamp) AS first_ms FROM item_properties
       WHERE itemid IS NOT NULL AND timestamp IS NOT NULL GROUP BY itemid)
 GROUP BY 1
 """
+
+
+def max_date_per_item(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newest date of each item's categoryid rows (NULL dates and items ignored)."""
+    rows = history.property_rows(lake_props(spark, data_dir), "categoryid").where(F.col("itemid").isNotNull())
+    return history.latest_date(rows, ["itemid"], "date")
+
+
+MAX_DATE_PER_ITEM_SQL = f"""
+WITH {PROPS_CTE}
+SELECT itemid, max(date) AS date FROM props
+WHERE property = 'categoryid' AND itemid IS NOT NULL AND date IS NOT NULL GROUP BY itemid
+"""
+
+# Newest-date rows of one property, written as SQL over a session view of the lake table.
+NEWEST_PROPERTY_SPARK_SQL = """
+SELECT p.itemid, p.value
+FROM {view} p
+JOIN (SELECT itemid, MAX(date) AS newest FROM {view} WHERE property = '{name}' GROUP BY itemid) m
+  ON p.itemid = m.itemid AND p.date = m.newest
+WHERE p.property = '{name}'
+"""
+
+
+def current_category_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current categories computed with Spark SQL over a session view of the lake property rows."""
+    view = "shoplake_props"
+    lake_props(spark, data_dir).createOrReplaceTempView(view)
+    rows = spark.sql(NEWEST_PROPERTY_SPARK_SQL.format(view=view, name="categoryid"))
+    return rows.select("itemid", lenient_int("value").alias("categoryid"))
