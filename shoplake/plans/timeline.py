@@ -190,8 +190,8 @@ def events_by_day_write(spark: SparkSession, data_dir: str) -> DataFrame:
     Writing uses dynamic partition overwrite, so a later run with the rows of
     some days replaces exactly those days.
     """
-    events = lake_events(shop_events(spark, data_dir)).withColumn("event_date", F.to_date("timestamp"))
-    events = events.withColumn("event_date", epoch_ms_to_date(F.col("timestamp").cast("long") * 1000))
+    raw = shop_events(spark, data_dir)
+    events = lake_events(raw).withColumn("event_date", epoch_ms_to_date(F.col("timestamp").cast("long") * 1000))
     path = f"{run_dir(spark, 'events-by-day')}/events"
     overwrite_partitions(events, path, "event_date")
     return read_lake(spark, path).groupBy("event_date").agg(F.count(F.lit(1)).alias("rows"))
