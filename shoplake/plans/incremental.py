@@ -56,39 +56,41 @@ def day_rows(df: DataFrame, day: dt.date, first: bool) -> DataFrame:
 
 
 def day_parts(events: DataFrame, props: DataFrame) -> DataFrame:
-    """One day's rows reduced to state rows."""
-    counted = (
-        events.where(F.col("itemid").isNotNull() & F.col("event").isin(*FUNNEL_EVENTS))
-        .groupBy("itemid", "event")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select(
-            F.lit(EVENT_KIND).alias("kind"),
-            "itemid",
-            F.lit(None).cast("date").alias("date"),
-            F.lit(None).cast("int").alias("value"),
-            F.col("event").alias("label"),
-            "n",
-        )
-    )
-    valued = (
-        props.where(
-            F.col("property").isin(CATEGORY_PROPERTY, AVAILABILITY_PROPERTY)
-            & F.col("itemid").isNotNull()
-            & F.col("timestamp").isNotNull()
-        )
-        .groupBy(F.col("property").alias("kind"), "itemid", epoch_ms_to_date("timestamp").alias("date"), lenient_int("value").alias("value"))
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select("kind", "itemid", "date", "value", F.lit(None).cast("string").alias("label"), "n")
+    """One day's rows in the state layout.
+
+    Event rows count once each and are summed by the merge. Property rows
+    are first reduced to one row per (kind, item, date, value) with a
+    map-side combined count, so an item with very many rows in a day never
+    reaches the merge as a long list.
+    """
+    counted = events.where(F.col("itemid").isNotNull() & F.col("event").isin(*FUNNEL_EVENTS)).select(
+        F.lit(EVENT_KIND).alias("kind"),
+        "itemid",
+        F.lit(None).cast("date").alias("date"),
+        F.lit(None).cast("int").alias("value"),
+        F.col("event").alias("label"),
+        F.lit(1).cast("long").alias("n"),
     )
+    valued = props.where(
+        F.col("property").isin(CATEGORY_PROPERTY, AVAILABILITY_PROPERTY)
+        & F.col("itemid").isNotNull()
+        & F.col("timestamp").isNotNull()
+    ).groupBy(
+        F.col("property").alias("kind"),
+        "itemid",
+        epoch_ms_to_date("timestamp").alias("date"),
+        lenient_int("value").alias("value"),
+    ).agg(F.count(F.lit(1)).alias("n")).select("kind", "itemid", "date", "value", F.lit(None).cast("string").alias("label"), "n")
     return counted.unionByName(valued)
 
 
 def merge_state(state: DataFrame, parts: DataFrame) -> DataFrame:
-    """Fold a day's state rows into the stored state.
+    """Fold a day's rows into the stored state in one aggregation pass per kind.
 
-    Counts add up. For values, each (kind, item) keeps the rows of its newest
-    date: the group holds only the stored newest-date values and the day's
-    new ones, so gathering it in one pass stays small.
+    Counts add up (combined map-side). For values, each (kind, item) keeps
+    the rows of its newest date: the group holds only the stored
+    newest-date values and the day's new rows of that item, so gathering it
+    stays small; equal values are then summed without another shuffle.
     """
     both = state.unionByName(parts)
     counts = (
