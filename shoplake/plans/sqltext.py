@@ -1,8 +1,10 @@
-"""Shared fragments of the DuckDB reference SQL that tests compare queries with.
+"""Shared fragments of the DuckDB check SQL that tests compare queries with.
 
-The reference SQL is written independently of the Spark plans (grouped
-maxima instead of joins back, plain string functions instead of Spark
-expressions) so that the two sides check each other.
+The check SQL is written independently of the Spark plans: whole-visitor
+lag windows instead of bucketed sessionization, DuckDB's ASOF JOIN instead
+of bucketed carry-in, recursive CTEs instead of iterative joins, and plain
+string functions instead of Spark expressions, so the two sides check each
+other.
 """
 
 # UTC date of the instant ts / 1000 seconds (non-negative epoch milliseconds).
