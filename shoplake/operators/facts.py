@@ -1,10 +1,13 @@
 """The item fact table: current category, parent, availability and funnel counts.
 
-Plan shape: the category and availability rows are each the newest-date rows
-of one property; they are inner-joined first (the selective join), the
-category tree is broadcast for the one-hop parent lookup only after its size
-is checked, and a single aggregate of the events supplies all three counts.
-That is four scans and three joins, with one scan of the event log.
+Plan shape: the newest-date rows of both properties come from one grouped
+maximum and one semi-join on (item, property, date); one grouping by item
+then gathers each item's newest category and availability rows, and
+exploding the two lists gives their combinations (ties multiply). The result
+is partitioned by item, so the join with the per-item event counts needs no
+further shuffle of it. The category tree is broadcast for the one-hop parent
+lookup only after its size is checked, and a single aggregate of the events
+supplies all three counts, with one scan of the event log.
 """
 
 from __future__ import annotations
@@ -12,8 +15,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoplake.functions import lenient_int
 from shoplake.operators.funnel import pivot_counts, with_counts
-from shoplake.operators.history import current_property
+from shoplake.operators.history import current_property, latest_rows
 from shoplake.operators.sizing import broadcast_if_small
 from shoplake.schemas import AVAILABILITY_PROPERTY, CATEGORY_PROPERTY
 
@@ -55,6 +59,26 @@ def item_funnel(props: DataFrame, cats: DataFrame, events: DataFrame) -> DataFra
     )
 
 
+def current_members(props: DataFrame) -> DataFrame:
+    """Items with both a newest categoryid row and a newest available row: every combination.
+
+    Output: itemid, categoryid, available, one row per pair of the item's
+    newest category row and newest availability row.
+    """
+    rows = props.where(F.col("property").isin(CATEGORY_PROPERTY, AVAILABILITY_PROPERTY))
+    newest = latest_rows(rows, ["itemid", "property"], "date")
+    value = F.struct(lenient_int("value").alias("v"))
+    per_item = newest.groupBy("itemid").agg(
+        F.collect_list(F.when(F.col("property") == CATEGORY_PROPERTY, value)).alias("_cats"),
+        F.collect_list(F.when(F.col("property") == AVAILABILITY_PROPERTY, value)).alias("_avail"),
+    )
+    return (
+        per_item.select("itemid", F.explode("_cats").alias("_c"), "_avail")
+        .select("itemid", F.col("_c.v").alias("categoryid"), F.explode("_avail").alias("_a"))
+        .select("itemid", "categoryid", F.col("_a.v").alias("available"))
+    )
+
+
 def item_facts(cats: DataFrame, events: DataFrame, props: DataFrame) -> DataFrame:
     """Build the item fact table from the lake tables ``cats``, ``events`` and ``props``.
 
@@ -62,7 +86,6 @@ def item_facts(cats: DataFrame, events: DataFrame, props: DataFrame) -> DataFram
     newest availability rows and its category's tree rows; only the counts
     are zero-filled.
     """
-    members = current_category(props).join(current_availability(props), "itemid", "inner")
-    placed = with_parent(members, cats)
+    placed = with_parent(current_members(props), cats)
     counts = pivot_counts(events.where(F.col("itemid").isNotNull()).select("itemid", "event"))
     return with_counts(placed, counts).select(*ITEM_COLUMNS)
