@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from shoplake.functions import lenient_int
 from shoplake.operators import conversions, facts, funnel, history
 from shoplake.plans.sqltext import CURRENT_PROPERTY_CTE, PROPS_CTE, date_of_ms, lenient
-from shoplake.sources import category_tree, item_properties, shop_events
+from shoplake.sources import category_tree, item_properties, register_views, shop_events
 
 
 def lake_props(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -275,6 +275,6 @@ WHERE p.property = '{name}'
 def current_category_sql(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current categories computed with Spark SQL over a session view of the lake property rows."""
     view = "shoplake_props"
-    lake_props(spark, data_dir).createOrReplaceTempView(view)
+    register_views({view: lake_props(spark, data_dir)})
     rows = spark.sql(NEWEST_PROPERTY_SPARK_SQL.format(view=view, name="categoryid"))
     return rows.select("itemid", lenient_int("value").alias("categoryid"))

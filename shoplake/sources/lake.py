@@ -60,3 +60,9 @@ def publish_table(
     if location is not None:
         writer = writer.option("path", location)
     writer.saveAsTable(f"{database}.{name}")
+
+
+def register_views(tables: dict[str, DataFrame]) -> None:
+    """Expose each DataFrame as a session view under its name, for queries written in Spark SQL."""
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
