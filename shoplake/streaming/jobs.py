@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 from shoplake import schemas
 from shoplake.functions import epoch_ms_to_hour
@@ -70,6 +72,49 @@ def _partials_sink(sink: str, reduce_batch: Callable[[DataFrame], DataFrame]):
     return write
 
 
+def _ids(spark: SparkSession, folder: str, key: str) -> list[int]:
+    """Numbers in ``<key>=<n>`` folders of ``folder``, from its file listing (empty if absent)."""
+    try:
+        files = spark.read.parquet(folder).inputFiles()
+    except AnalysisException:
+        return []
+    return sorted({int(m.group(1)) for f in files for m in [re.search(rf"/{key}=(\d+)/", f)] if m})
+
+
+def read_partials(spark: SparkSession, sink: str) -> DataFrame:
+    """The newest compacted base of a partial-result sink plus every partial written after it."""
+    bases = _ids(spark, f"{sink}_base", "upto")
+    parts = spark.read.parquet(sink)
+    if not bases:
+        return parts.drop("batch_id")
+    upto = bases[-1]
+    newer = parts.where(F.col("batch_id") > F.lit(upto)).drop("batch_id")
+    return spark.read.parquet(f"{sink}_base/upto={upto}").unionByName(newer)
+
+
+def compact_partials(spark: SparkSession, sink: str, reduce: Callable[[DataFrame], DataFrame]) -> None:
+    """Merge the base and the partials written so far into a new base, leaving every file in place.
+
+    ``reduce`` maps partial rows to partial rows of the same schema (a sum or
+    newest-date merge). Readers then skip the partials the new base covers,
+    so their work stops growing with the number of micro-batches. Batches
+    written while compacting are newer than the base and stay readable.
+    """
+    ids = _ids(spark, sink, "batch_id")
+    bases = _ids(spark, f"{sink}_base", "upto")
+    if not ids or (bases and ids[-1] <= bases[-1]):
+        return
+    upto = ids[-1]
+    parts = spark.read.parquet(sink).where(F.col("batch_id") <= F.lit(upto))
+    if bases:
+        merged = spark.read.parquet(f"{sink}_base/upto={bases[-1]}").unionByName(
+            parts.where(F.col("batch_id") > F.lit(bases[-1])).drop("batch_id")
+        )
+    else:
+        merged = parts.drop("batch_id")
+    reduce(merged).write.mode("errorifexists").parquet(f"{sink}_base/upto={upto}")
+
+
 def _funnel_partials(batch: DataFrame) -> DataFrame:
     return funnel.pivot_counts(batch.where(F.col("itemid").isNotNull()))
 
@@ -79,14 +124,18 @@ def item_funnel_stream(events: DataFrame, sink: str, checkpoint: str, available_
     return _run(events.writeStream.foreachBatch(_partials_sink(sink, _funnel_partials)), checkpoint, available_now)
 
 
-def read_item_funnel(spark: SparkSession, sink: str) -> DataFrame:
-    """Current per-item counts: the sum of all partial counts written so far."""
-    parts = spark.read.parquet(sink)
+def merge_funnel_partials(parts: DataFrame) -> DataFrame:
+    """Per-item sums of partial counts."""
     return parts.groupBy("itemid").agg(
         *[F.sum(c).cast("long").alias(c) for c in ("views", "added_to_cart", "purchased")]
     )
 
 
+def read_item_funnel(spark: SparkSession, sink: str) -> DataFrame:
+    """Current per-item counts: the sum of all partial counts written so far."""
+    return merge_funnel_partials(read_partials(spark, sink))
+
+
 def _hourly_partials(batch: DataFrame) -> DataFrame:
     views = batch.where((F.col("event") == "view") & F.col("itemid").isNotNull() & F.col("timestamp").isNotNull())
     return views.groupBy("itemid", epoch_ms_to_hour("timestamp").alias("window_start")).agg(
@@ -102,9 +151,14 @@ def hourly_item_views_stream(events: DataFrame, sink: str, checkpoint: str, avai
     return _run(events.writeStream.foreachBatch(_partials_sink(sink, _hourly_partials)), checkpoint, available_now)
 
 
+def merge_hourly_partials(parts: DataFrame) -> DataFrame:
+    """Per (itemid, window_start) sums of partial view counts."""
+    return parts.groupBy("itemid", "window_start").agg(F.sum("views").cast("long").alias("views"))
+
+
 def read_hourly_item_views(spark: SparkSession, sink: str) -> DataFrame:
     """Current views per (itemid, window_start): the sum of all partial counts."""
-    return spark.read.parquet(sink).groupBy("itemid", "window_start").agg(F.sum("views").cast("long").alias("views"))
+    return merge_hourly_partials(read_partials(spark, sink))
 
 
 def session_windows_stream(events: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
@@ -137,13 +191,17 @@ def current_properties_stream(props: DataFrame, sink: str, checkpoint: str, avai
     return _run(props.writeStream.foreachBatch(_partials_sink(sink, _property_partials)), checkpoint, available_now)
 
 
-def read_current_properties(spark: SparkSession, sink: str) -> DataFrame:
-    """Merge the partial results: the newest date per pair, row counts summed per value."""
-    parts = spark.read.parquet(sink)
+def merge_property_partials(parts: DataFrame) -> DataFrame:
+    """The newest date per (itemid, property), row counts summed per value on it."""
     newest = parts.groupBy("itemid", "property").agg(F.max("value_date").alias("value_date"))
     on_newest = parts.join(newest, ["itemid", "property", "value_date"], "left_semi")
     return on_newest.groupBy("itemid", "property", "value", "value_date").agg(F.sum("rows").cast("long").alias("rows"))
 
 
+def read_current_properties(spark: SparkSession, sink: str) -> DataFrame:
+    """Merge the partial results: the newest date per pair, row counts summed per value."""
+    return merge_property_partials(read_partials(spark, sink))
+
+
 RAW_EVENTS = schemas.RAW_EVENTS
 RAW_PROPERTIES = schemas.RAW_PROPERTIES

@@ -91,3 +91,34 @@ def test_current_properties_stream_restart(spark):
     got = spark_rows(jobs.read_current_properties(spark, sink))
     assert got == spark_rows(want)
     assert (10, "categoryid", "5", "1970-01-01", 1) in got and (10, "categoryid", "6", "1970-01-01", 1) in got
+
+
+def test_compaction_keeps_merged_results(spark):
+    root = tempfile.mkdtemp(prefix="stream-compact-")
+    src, sink, checkpoint = f"{root}/source", f"{root}/counts", f"{root}/checkpoint"
+    _write_wave(spark, src, WAVE_1, schemas.RAW_EVENTS, "wave1")
+    jobs.item_funnel_stream(_stream(spark, src, schemas.RAW_EVENTS), sink, checkpoint).awaitTermination()
+    jobs.compact_partials(spark, sink, jobs.merge_funnel_partials)
+    _write_wave(spark, src, WAVE_2, schemas.RAW_EVENTS, "wave2")
+    jobs.item_funnel_stream(_stream(spark, src, schemas.RAW_EVENTS), sink, checkpoint).awaitTermination()
+    everything = spark.createDataFrame(WAVE_1 + WAVE_2, schemas.RAW_EVENTS)
+    want = spark_rows(funnel.pivot_counts(everything.where(F.col("itemid").isNotNull())))
+    assert spark_rows(jobs.read_item_funnel(spark, sink)) == want
+    jobs.compact_partials(spark, sink, jobs.merge_funnel_partials)
+    jobs.compact_partials(spark, sink, jobs.merge_funnel_partials)
+    assert spark_rows(jobs.read_item_funnel(spark, sink)) == want
+    assert len(jobs._ids(spark, f"{sink}_base", "upto")) == 2
+
+
+def test_property_compaction_keeps_newest_values(spark):
+    root = tempfile.mkdtemp(prefix="stream-compact-props-")
+    src, sink, checkpoint = f"{root}/source", f"{root}/current", f"{root}/checkpoint"
+    _write_wave(spark, src, PROPS_1, schemas.RAW_PROPERTIES, "wave1")
+    jobs.current_properties_stream(_stream(spark, src, schemas.RAW_PROPERTIES), sink, checkpoint).awaitTermination()
+    jobs.compact_partials(spark, sink, jobs.merge_property_partials)
+    _write_wave(spark, src, PROPS_2, schemas.RAW_PROPERTIES, "wave2")
+    jobs.current_properties_stream(_stream(spark, src, schemas.RAW_PROPERTIES), sink, checkpoint).awaitTermination()
+    jobs.compact_partials(spark, sink, jobs.merge_property_partials)
+    everything = spark.createDataFrame(PROPS_1 + PROPS_2, schemas.RAW_PROPERTIES)
+    want = history.newest_values(conversions.lake_properties(everything))
+    assert spark_rows(jobs.read_current_properties(spark, sink)) == spark_rows(want)
