@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplake.plans.events import EVENTS_DEDUP_SQL
 from shoplake.plans.facts import CURRENT_PROPERTIES_SQL
 from shoplake.plans.lake_jobs import INGEST_EVENTS_SQL
 from shoplake.sources import read_lake, run_dir
