@@ -35,3 +35,34 @@ def test_broadcast_only_within_the_row_bound(spark):
         assert "BroadcastHashJoin" not in _plan(joined_big)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+class _Conf:
+    def __init__(self, values):
+        self.values = values
+
+    def get(self, key, default=None):
+        return self.values.get(key, default)
+
+
+class _Context:
+    def getCheckpointDir(self):
+        return None
+
+
+class _ClusterSession:
+    """Stands in for a cluster session whose settings name no shared folder."""
+
+    def __init__(self, values):
+        self.conf = _Conf(values)
+        self.sparkContext = _Context()
+
+
+def test_cluster_session_without_shared_folder_is_refused():
+    import pytest
+
+    with pytest.raises(RuntimeError):
+        shared_dir(_ClusterSession({"spark.master": "yarn"}))
+    assert shared_dir(_ClusterSession({"spark.master": "yarn", "spark.checkpoint.dir": "hdfs:///shared/ckpt/"})) == (
+        "hdfs:///shared/ckpt"
+    )
