@@ -54,3 +54,9 @@ def segment_sums(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     if len(full):
         out[full] = np.add.reduceat(values, offsets[:-1][full], axis=0)
     return out
+
+
+def ragged_index(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Positions of many ranges one after another: for each start, as many as its length."""
+    before = np.cumsum(lengths) - lengths
+    return np.arange(int(lengths.sum())) - np.repeat(before - starts, lengths)

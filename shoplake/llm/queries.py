@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import language, lines, packing, pii, simhash
+from shoplake.llm import bytepairs, language, lines, neighbours, packing, pii, quality, simhash, topk, toxicity, vectors
 from shoplake.llm.common import id_remainder
 from shoplake.sources.tables import read_table
 
@@ -66,3 +66,47 @@ def pack_texts(docs: DataFrame) -> DataFrame:
     pieces = packing.token_pieces(docs, _tokenizer("byte_bpe_50k.tiktoken"), length=1024)
     pieces = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return packing.pack(pieces, length=1024)
+
+
+def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Byte-pair ids of every document, and the text that they decode to, as digests."""
+    ranks = packing.read_ranks(_tokenizer("byte_bpe_multi_50k.tiktoken"))
+    encoded = bytepairs.encode_texts(read_table(spark, sf_dir, "documents"), ranks)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(bytepairs.decode_ids(spark, F.col("ids"), ranks), 256).alias("decoded_sha256"),
+    )
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five rows with the highest integer inner product for every fiftieth embedding."""
+    table = read_table(spark, sf_dir, "embeddings").where(vectors.usable(F.col("embedding")))
+    whole = table.select("vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 256)).alias("vector"))
+    return topk.top_inner_products(whole, whole.where(F.col("vec_id") % 50 == 0), k=5)
+
+
+def _labelled(spark: SparkSession, sf_dir: str, column: str) -> DataFrame:
+    return read_table(spark, sf_dir, "labels").select("doc_id", F.col(column).alias("label"))
+
+
+def document_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Quality of every document, learned from the labels of four fifths of the ids."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), id_remainder(F.col("doc_id"), 5) == 0
+    known = _labelled(spark, sf_dir, "quality").where(~held_out)
+    scored = quality.score_quality(docs, docs, known, metadata=["n_chars"])
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Toxicity of every document, learned from the labels of two thirds of the ids."""
+    docs, held_out = read_table(spark, sf_dir, "documents"), id_remainder(F.col("doc_id"), 3) == 1
+    known = _labelled(spark, sf_dir, "toxic").where(~held_out)
+    scored = toxicity.score_toxicity(docs, docs, known)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def embedding_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Near-duplicate groups of all embeddings of one label, linked from cosine 0.93 on."""
+    return neighbours.near_duplicate_vectors(read_table(spark, sf_dir, "embeddings"), least=0.93)
