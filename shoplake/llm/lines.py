@@ -7,7 +7,7 @@ document counts decide. A false positive of the filters costs a shuffled line, n
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import chain
 
 import numpy as np
@@ -101,19 +101,24 @@ def drop_shared_lines(docs: DataFrame, min_documents: int = 10, min_length: int
     text = F.coalesce("text", F.lit(""))
     rows = docs.select("doc_id", text.alias("text"), F.xxhash64("doc_id", text).alias("row_key"), *carried(carry))
     lines = F.split("text", "\n", -1)
-    keys = F.filter(F.array_distinct(F.transform(lines, line_key)), lambda k: F.char_length(k) >= min_length)
-    each = rows.select("row_key", F.explode(keys).alias("key")).withColumn("hash", F.xxhash64("key"))
-
-    total = rows.agg(F.sum(F.size(lines))).first()[0] or 1
+    # Equal keys have equal hashes; the reverse is left to the exact count.
+    hashes = F.transform(lines, lambda line: F.xxhash64(F.lower(F.btrim(line, F.lit(SPACE)))))
+    filed = cut_lineage(rows.select(F.array_distinct(hashes).alias("hashes")))
+    total = filed.agg(F.sum(F.size("hashes"))).first()[0] or 1
     bits = min(max(1 << int(total * BITS_PER_LINE - 1).bit_length(), LEAST_BITS), MOST_BITS)
-    repeated = spark.sparkContext.broadcast(repeat_filter(each.select("hash"), bits))
-
-    @F.pandas_udf("boolean")
-    def maybe_repeated(hashes: pd.Series) -> pd.Series:
-        places = _places(hashes.to_numpy(), len(repeated.value) * 8)
-        return pd.Series(((repeated.value[places >> 3] >> (places & 7).astype(np.uint8)) & 1).all(0))
-
-    suspects = each.where(maybe_repeated("hash")).select("row_key", "key")
+    repeated = spark.sparkContext.broadcast(repeat_filter(filed.select(F.explode("hashes").alias("hash")), bits))
+
+    @F.arrow_udf("array<boolean>")
+    def maybe_repeated(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in parts:
+            places = _places(part.flatten().to_numpy(), len(repeated.value) * 8)
+            flags = ((repeated.value[places >> 3] >> (places & 7).astype(np.uint8)) & 1).all(0)
+            ends = np.append(0, np.cumsum(np.array(part.value_lengths(), dtype=np.int64)))
+            yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(flags.astype(bool)))
+
+    marked = rows.select("row_key", F.zip_with(lines, maybe_repeated(hashes), lambda line, again: F.when(again, line)).alias("lines"))
+    keys = F.array_distinct(F.transform(F.array_compact("lines"), line_key))
+    suspects = marked.select("row_key", F.explode(F.filter(keys, lambda k: F.char_length(k) >= min_length)).alias("key"))
     shared = suspects.groupBy("key").count().where(F.col("count") >= min_documents).select("key")
     # A line may stand in a third of all documents, so both sides are dealt out by line and salt.
     salts = 32
