@@ -48,7 +48,7 @@ def property_reason() -> Column:
             ("misspelled_property", folded.isin("categoryid", "available") & ~prop.isin("categoryid", "available")),
             (
                 "bad_value",
-                ((prop == "categoryid") & F.coalesce(~value.rlike(r"^[0-9]+$"), F.lit(True)))
+                ((prop == "categoryid") & F.coalesce(~value.rlike(r"^[0-9]+\z"), F.lit(True)))
                 | ((prop == "available") & F.coalesce(~value.isin("0", "1"), F.lit(True))),
             ),
         ]

@@ -43,10 +43,12 @@ def heavy_hitters(counts: DataFrame, count_col: str, total: int, share: float) -
 def stratified_sample(df: DataFrame, col: str, fractions: Mapping[str, float], seed: int) -> DataFrame:
     """Keep each row independently with its stratum's fraction; other strata are never kept.
 
-    The draw is a seeded per-row random number, so the same seed over the
-    same input files gives the same sample.
+    ``df`` comes straight from files. The draw hashes the seed with each row's
+    file and place in it, so one seed over the same files gives the same sample
+    however Spark splits them.
     """
+    draw = F.pmod(F.xxhash64(F.lit(seed), "_metadata.file_name", "_metadata.row_index"), F.lit(1 << 30)) / F.lit(float(1 << 30))
     fraction = F.lit(0.0)
     for label, f in fractions.items():
         fraction = F.when(F.col(col) == F.lit(label), F.lit(float(f))).otherwise(fraction)
-    return df.where(F.rand(seed) < fraction)
+    return df.where(draw < fraction)

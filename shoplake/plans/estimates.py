@@ -68,5 +68,5 @@ HAVING count(*) >= {HEAVY_HITTER_SHARE} * (SELECT count(*) FROM shop_events WHER
 
 def stratified_event_sample(spark: SparkSession, data_dir: str, seed: int = SAMPLE_SEED) -> DataFrame:
     """Events sampled per exact label: views 1%, cart additions 10%, every purchase."""
-    rows = shop_events(spark, data_dir).select("timestamp", "visitorid", "event", "itemid", "transactionid")
-    return sketches.stratified_sample(rows, "event", SAMPLE_FRACTIONS, seed)
+    rows = sketches.stratified_sample(shop_events(spark, data_dir), "event", SAMPLE_FRACTIONS, seed)
+    return rows.select("timestamp", "visitorid", "event", "itemid", "transactionid")

@@ -262,19 +262,34 @@ SELECT itemid, max(date) AS date FROM props
 WHERE property = 'categoryid' AND itemid IS NOT NULL AND date IS NOT NULL GROUP BY itemid
 """
 
-# Newest-date rows of one property, written as SQL over a session view of the lake table.
-NEWEST_PROPERTY_SPARK_SQL = """
-SELECT p.itemid, p.value
-FROM {view} p
-JOIN (SELECT itemid, MAX(date) AS newest FROM {view} WHERE property = '{name}' GROUP BY itemid) m
-  ON p.itemid = m.itemid AND p.date = m.newest
-WHERE p.property = '{name}'
+# One category and one availability for each item that has both, then a share for each category.
+AVAILABILITY_SHARE_SPARK_SQL = """
+WITH items AS (
+  SELECT itemid, categoryid, available
+  FROM (SELECT itemid, min(categoryid) AS categoryid FROM {categories} WHERE itemid IS NOT NULL GROUP BY itemid)
+  JOIN (SELECT itemid, min(available) AS available FROM {stock} WHERE itemid IS NOT NULL GROUP BY itemid) USING (itemid)
+)
+SELECT categoryid, count(*) AS items, count_if(available = 1) AS available_items,
+  count_if(available = 1) / CAST(count(*) AS DOUBLE) AS available_share
+FROM items GROUP BY categoryid
 """
 
 
-def current_category_sql(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current categories computed with Spark SQL over a session view of the lake property rows."""
-    view = "shoplake_props"
-    register_views({view: lake_props(spark, data_dir)})
-    rows = spark.sql(NEWEST_PROPERTY_SPARK_SQL.format(view=view, name="categoryid"))
-    return rows.select("itemid", lenient_int("value").alias("categoryid"))
+def category_availability_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each current category's items that are available, as Spark SQL over session views."""
+    views = {"categories": "shoplake_current_category", "stock": "shoplake_current_availability"}
+    register_views({views["categories"]: current_category(spark, data_dir), views["stock"]: current_availability(spark, data_dir)})
+    return spark.sql(AVAILABILITY_SHARE_SPARK_SQL.format(**views))
+
+
+CATEGORY_AVAILABILITY_SHARE_SQL = f"""
+WITH cats AS ({CURRENT_CATEGORY_SQL}), stock AS ({CURRENT_AVAILABILITY_SQL}),
+items AS (
+  SELECT itemid, (SELECT min(categoryid) FROM cats c WHERE c.itemid = i.itemid) AS categoryid,
+    (SELECT min(available) FROM stock s WHERE s.itemid = i.itemid) AS available
+  FROM (SELECT itemid FROM cats INTERSECT SELECT itemid FROM stock) i WHERE itemid IS NOT NULL
+)
+SELECT categoryid, count(*) AS items, count(*) FILTER (WHERE available = 1) AS available_items,
+  count(*) FILTER (WHERE available = 1) / count(*) AS available_share
+FROM items GROUP BY categoryid
+"""

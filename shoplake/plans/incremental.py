@@ -46,10 +46,12 @@ def day_rows(df: DataFrame, day: dt.date, first: bool) -> DataFrame:
     """Rows of ``df`` stamped on UTC ``day``; the first run also takes rows without a time.
 
     The bounds are literals on the raw millisecond column, so the filter
-    reaches the Parquet scan.
+    reaches the Parquet scan. They are a day wider before the start, because
+    dates before 1970 round toward it; the date itself decides.
     """
     start, end = _day_bounds(day)
-    cond = (F.col("timestamp") >= F.lit(start)) & (F.col("timestamp") < F.lit(end))
+    near = (F.col("timestamp") >= F.lit(start - MS_PER_DAY)) & (F.col("timestamp") < F.lit(end))
+    cond = near & (epoch_ms_to_date("timestamp") == F.lit(day))
     if first:
         cond = cond | F.col("timestamp").isNull()
     return df.where(cond)

@@ -14,18 +14,18 @@ from shoplake.plans.lake_jobs import INGEST_EVENTS_SQL
 from shoplake.sources import read_lake, run_dir
 from shoplake.streaming import jobs
 
-# Files taken per micro-batch when draining a folder.
-FILES_PER_TRIGGER = 1
+
+def _table(data_dir: str, name: str) -> str:
+    """A pattern that only the table's own path matches, be it one file or a folder of part files."""
+    return f"{data_dir.rstrip('/')}/{name}.parque[t]"
 
 
 def _events(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.feed_stream(spark, data_dir, jobs.RAW_EVENTS, glob="shop_events.parquet", max_files_per_trigger=FILES_PER_TRIGGER)
+    return jobs.feed_stream(spark, _table(data_dir, "shop_events"), jobs.RAW_EVENTS)
 
 
 def _props(spark: SparkSession, data_dir: str) -> DataFrame:
-    return jobs.feed_stream(
-        spark, data_dir, jobs.RAW_PROPERTIES, glob="item_properties.parquet", max_files_per_trigger=FILES_PER_TRIGGER
-    )
+    return jobs.feed_stream(spark, _table(data_dir, "item_properties"), jobs.RAW_PROPERTIES)
 
 
 def streaming_events_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

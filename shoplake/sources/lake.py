@@ -10,6 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
+#: Formats that the session catalog stores itself.
+CATALOG_FORMATS = ("parquet", "orc", "json", "csv", "text", "avro", "hive")
+
+
 def read_lake(spark: SparkSession, path: str) -> DataFrame:
     """Open a lake table; its schema comes from the Parquet footers."""
     return spark.read.parquet(path)
@@ -31,10 +35,10 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     """Replace only the partitions of ``path`` whose ``partition_col`` values occur in ``df``.
 
     Rows are clustered by the partition column first, so each partition
-    directory is written by few tasks.
+    directory is written by few tasks; Spark splits a partition that is too large for one.
     """
     (
-        df.repartition(partition_col)
+        df.hint("rebalance", partition_col)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
@@ -53,10 +57,14 @@ def publish_table(
     """Replace the warehouse table ``database.name`` with the rows of ``df``.
 
     With ``location`` the table's files live there, which lets a rerun replace
-    a table whose folder survived an earlier session. A format other than a
-    catalog format is written through its data source with ``options``.
+    a table whose folder survived an earlier session. Any format outside
+    ``CATALOG_FORMATS`` goes to an external warehouse through its own data
+    source, and ``options`` say where and under which name.
     """
     writer = df.write.mode("overwrite").format(fmt).options(**(options or {}))
+    if fmt not in CATALOG_FORMATS:
+        writer.save()
+        return
     if location is not None:
         writer = writer.option("path", location)
     writer.saveAsTable(f"{database}.{name}")

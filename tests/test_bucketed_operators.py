@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import random
 
-from conftest import rows_of, spark_rows
+from table_helpers import rows_of, spark_rows
 from shoplake.operators.asof import as_of_join
 from shoplake.operators.sessions import sessionize
 

@@ -7,7 +7,7 @@ import tempfile
 
 import pytest
 
-from conftest import rows_of, spark_rows
+from table_helpers import rows_of, spark_rows
 from shoplake import schemas
 from shoplake.sources import read_csv_feed
 

@@ -10,7 +10,7 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from conftest import duck, rows_of, sf_dir, spark_rows
+from table_helpers import duck, rows_of, sf_dir, spark_rows
 from shoplake.operators.pairs import co_occurring_pairs
 from shoplake.plans import baskets, estimates, learning, quality
 

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from conftest import spark_rows
+from table_helpers import spark_rows
 from shoplake import schemas
 from shoplake.operators import conversions
 from shoplake.operators.facts import item_facts

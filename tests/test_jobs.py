@@ -7,7 +7,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import rows_of, sf_dir, spark_rows
+from table_helpers import rows_of, sf_dir, spark_rows
 from shoplake import schemas
 from shoplake.operators import conversions, history, quality
 from shoplake.operators.facts import item_facts

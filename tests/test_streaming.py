@@ -6,7 +6,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from conftest import spark_rows
+from table_helpers import spark_rows
 from shoplake import schemas
 from shoplake.operators import conversions, funnel, history, sessions
 from shoplake.streaming import jobs
