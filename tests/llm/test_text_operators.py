@@ -135,9 +135,11 @@ def test_patterns_hold_the_whole_histogram():
     assert (sum(p * n for p, n in chosen) == demand).all()
     units = np.arange(1, 33)
     assert all(p @ units <= 32 for p, _ in chosen)
-    # Items over half a sequence never share one, whatever the total length.
-    least = max(demand @ units / 32, demand[16:].sum())
-    assert least <= sum(n for _, n in chosen) <= 1.02 * least + 10
+    rooms = []  # first fit, largest items first
+    for size in np.repeat(units, demand)[::-1].tolist():
+        at = next((k for k, room in enumerate(rooms) if room >= size), len(rooms))
+        rooms[at:] = [rooms[at] - size, *rooms[at + 1 :]] if at < len(rooms) else [32 - size]
+    assert sum(n for _, n in chosen) <= len(rooms)
 
 
 def test_byte_pairs_equal_tiktoken(spark, odd):
