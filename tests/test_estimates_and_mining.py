@@ -241,3 +241,13 @@ def test_segments_recommendations_and_forecast_shapes(spark):
     per_item = forecast.groupBy("itemid").count().collect()
     assert per_item and all(r["count"] == learning.FORECAST_DAYS for r in per_item)
     assert forecast.where(F.col("views_forecast") < 0).count() == 0
+
+
+def test_sample_does_not_depend_on_file_splits(spark):
+    whole = spark_rows(estimates.stratified_event_sample(spark, sf_dir("sf0.01")))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100k")
+    try:
+        assert spark_rows(estimates.stratified_event_sample(spark, sf_dir("sf0.01"))) == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)

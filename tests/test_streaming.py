@@ -6,7 +6,10 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from table_helpers import spark_rows
+import pytest
+
+from shoplake.plans import streams
+from table_helpers import sf_dir, spark_rows
 from shoplake import schemas
 from shoplake.operators import conversions, funnel, history, sessions
 from shoplake.streaming import jobs
@@ -122,3 +125,20 @@ def test_property_compaction_keeps_newest_values(spark):
     everything = spark.createDataFrame(PROPS_1 + PROPS_2, schemas.RAW_PROPERTIES)
     want = history.newest_values(conversions.lake_properties(everything))
     assert spark_rows(jobs.read_current_properties(spark, sink)) == spark_rows(want)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        streams.streaming_events_ingest,
+        streams.streaming_event_dedup,
+        streams.streaming_item_funnel,
+        streams.streaming_hourly_item_views,
+        streams.streaming_session_windows,
+        streams.streaming_current_properties,
+    ],
+)
+def test_streams_read_tables_of_several_files(spark, tmp_path, query):
+    for name in ("shop_events", "item_properties"):
+        spark.read.parquet(f"{sf_dir('sf0.001')}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
+    assert spark_rows(query(spark, str(tmp_path))) == spark_rows(query(spark, sf_dir("sf0.001")))
