@@ -29,7 +29,9 @@ ENDINGS = ("s", "t", "re", "ve", "m", "ll", "d")
 NONE = np.iinfo(np.int32).max
 #: Widths of the matrices. Longer pieces are merged one by one with a heap, by the same rule.
 WIDTHS = (4, 8, 12, 16, 24, 32, 64, 128, 256)
-ENCODE_BYTES = 1 << 20
+ENCODE_BYTES = 1 << 18
+#: Ids decoded at once. A longer single text is handled alone.
+DECODE_IDS = 1 << 16
 
 
 @cache
@@ -263,9 +265,15 @@ def decode_ids(spark: SparkSession, ids: Column, ranks: dict[bytes, int]) -> Col
         starts, tokens = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(vocabulary.value), dtype=np.uint8)
         for part in parts:
             flat = part.flatten().to_numpy(zero_copy_only=False)
-            counts = np.array(part.value_lengths().fill_null(0))
-            data = tokens[ragged_index(starts[flat], sizes[flat])].tobytes()
-            ends = np.append(0, np.cumsum(sizes[flat]))[np.append(0, np.cumsum(counts))].tolist()
-            yield pa.array([data[i:j] for i, j in zip(ends, ends[1:])], pa.binary())
+            ends = np.append(0, np.cumsum(np.array(part.value_lengths().fill_null(0), dtype=np.int64)))
+            out: list[bytes] = []
+            while len(out) < len(part):
+                first = len(out)
+                last = max(int(np.searchsorted(ends, ends[first] + DECODE_IDS, side="right")) - 1, first + 1)
+                own = flat[ends[first] : ends[last]]
+                data = tokens[ragged_index(starts[own], sizes[own])].tobytes()
+                cuts = np.append(0, np.cumsum(sizes[own]))[ends[first : last + 1] - ends[first]].tolist()
+                out += [data[i:j] for i, j in zip(cuts, cuts[1:])]
+            yield pa.array(out, pa.binary())
 
     return decode(ids)
