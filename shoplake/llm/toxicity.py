@@ -30,6 +30,8 @@ STRONGEST = 6
 NEGATIVES, ROUNDS = 3000, 3
 #: A text holds hundreds of words, so a clean word taken for an insult costs more than one missed.
 CLEAN_WEIGHT = 5
+#: Labelled texts taken apart at once, which bounds the driver's memory.
+TRAINED_TOGETHER = 50
 
 
 def _symbols() -> np.ndarray:
@@ -174,16 +176,16 @@ def train(texts: list[str], toxic: list[int], landmarks: int = 256, penalty: flo
     sentence, so its witnesses are the words that toxic texts hold far more often than clean ones.
     """
     y = np.array(toxic, dtype=float)
-    data, offsets = _flat(texts)
-    chars, begin, firsts = words_of(data, offsets)
-    raw, ends = chars.astype(np.uint8).tobytes(), np.append(begin, len(chars)).tolist()
-    words = np.array([raw[i:j] for i, j in zip(ends, ends[1:])], dtype=object)
-    owner = np.repeat(np.arange(len(texts)), np.diff(firsts))
-    names, word = np.unique(words, return_inverse=True)
-    pairs = np.unique(owner * len(names) + word)
-    owner, word = pairs // len(names), pairs % len(names)
-    in_toxic = np.bincount(word, weights=y[owner], minlength=len(names))
-    in_clean = np.bincount(word, weights=1 - y[owner], minlength=len(names))
+    seen: dict[bytes, list[int]] = {}  # word -> clean and toxic texts that hold it
+    for first in range(0, len(texts), TRAINED_TOGETHER):
+        chars, begin, firsts = words_of(*_flat(texts[first : first + TRAINED_TOGETHER]))
+        raw, ends = chars.astype(np.uint8).tobytes(), np.append(begin, len(chars)).tolist()
+        for k, (i, j) in enumerate(zip(firsts.tolist(), firsts[1:].tolist()), first):
+            for word in {raw[ends[w] : ends[w + 1]] for w in range(i, j)}:
+                seen.setdefault(word, [0, 0])[int(y[k])] += 1
+    names = np.empty(len(seen), dtype=object)
+    names[:] = sorted(seen)
+    in_clean, in_toxic = np.array([seen[k] for k in names], dtype=float).reshape(-1, 2).T
     odds = np.log((in_toxic + 0.5) / (y.sum() + 1)) - np.log((in_clean + 0.5) / ((1 - y).sum() + 1))
     # Among so many words, some lean to the toxic side by chance; a witness has to lean further.
     witness = in_toxic * odds > 1.5 * np.log(len(names) + 1)
@@ -241,8 +243,11 @@ def train(texts: list[str], toxic: list[int], landmarks: int = 256, penalty: flo
         weights, bias = (table @ (root @ w[:-1]).astype(np.float32))[row], float(w[-1])
         worst = np.argsort(-decisions(flat, starts, weights, bias), kind="stable")[:NEGATIVES]
         hard = np.union1d(hard, negative[worst])
-    top = strongest(decisions(chars, begin, weights, bias), firsts)
-    return ToxicityModel(weights, bias, _logistic(top, y, penalty=1.0))
+    top = []
+    for first in range(0, len(texts), TRAINED_TOGETHER):
+        chars, begin, firsts = words_of(*_flat(texts[first : first + TRAINED_TOGETHER]))
+        top.append(strongest(decisions(chars, begin, weights, bias), firsts))
+    return ToxicityModel(weights, bias, _logistic(np.concatenate(top), y, penalty=1.0))
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> list:
@@ -253,7 +258,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, rows: int) -> list:
     return docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(drawn, "doc_id").select("text", "label").collect()
 
 
-def score_toxicity(docs: DataFrame, training: DataFrame, labels: DataFrame, training_rows: int = 2000) -> DataFrame:
+def score_toxicity(docs: DataFrame, training: DataFrame, labels: DataFrame, training_rows: int = 4000) -> DataFrame:
     """How likely every whole text is toxic: doc_id, score from 0 to 1.
 
     ``training`` (doc_id, text) and ``labels`` (doc_id, label 0 or 1) give about ``training_rows``
