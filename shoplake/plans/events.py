@@ -57,6 +57,37 @@ SELECT visitorid, session_no, min(timestamp) AS start_ms, max(timestamp) AS end_
 FROM sess GROUP BY visitorid, session_no"""
 
 
+def daily_visit_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how many visits viewed an item, then carted it, then bought it.
+
+    A visit counts on the UTC date of its first row and at most once per column.
+    """
+    rows = shop_events(spark, data_dir).select("visitorid", "timestamp", "event", "itemid")
+    visits = sessions.conversion_steps(sessions.sessionize(rows))
+    # The date drops milliseconds toward zero, so it never decreases with the time itself.
+    return visits.groupBy(epoch_ms_to_date("start_ms").alias("visit_date")).agg(
+        F.count(F.lit(1)).alias("visits"),
+        F.count_if("viewed").alias("viewed"),
+        F.count_if("carted").alias("carted"),
+        F.count_if("purchased").alias("purchased"),
+    )
+
+
+DAILY_VISIT_CONVERSION_SQL = f"""WITH {_SESSIONS_CTE},
+v AS (SELECT visitorid, session_no, {date_of_ms('min(timestamp)')} AS visit_date,
+  bool_or(event = 'view' AND itemid IS NOT NULL) AS viewed FROM sess GROUP BY 1, 2),
+c AS (SELECT DISTINCT a.visitorid, a.session_no, a.itemid, b.timestamp FROM sess a JOIN sess b
+  ON a.visitorid = b.visitorid AND a.session_no = b.session_no AND a.itemid = b.itemid AND a.timestamp <= b.timestamp
+  WHERE a.event = 'view' AND b.event = 'addtocart'),
+b AS (SELECT DISTINCT c.visitorid, c.session_no FROM c JOIN sess t
+  ON c.visitorid = t.visitorid AND c.session_no = t.session_no AND c.itemid = t.itemid AND c.timestamp <= t.timestamp
+  WHERE t.event = 'transaction')
+SELECT visit_date, count(*) AS visits, count(*) FILTER (WHERE coalesce(viewed, false)) AS viewed,
+  count(*) FILTER (WHERE (visitorid, session_no) IN (SELECT (visitorid, session_no) FROM c)) AS carted,
+  count(*) FILTER (WHERE (visitorid, session_no) IN (SELECT (visitorid, session_no) FROM b)) AS purchased
+FROM v GROUP BY 1"""
+
+
 def _purchases(events: DataFrame) -> DataFrame:
     return events.where(
         _is(PURCHASE) & F.col("visitorid").isNotNull() & F.col("itemid").isNotNull() & F.col("timestamp").isNotNull()

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.functions import lenient_int
-from shoplake.operators import conversions, facts, funnel, history
+from shoplake.operators import conversions, facts, funnel, history, profiles
 from shoplake.plans.sqltext import CURRENT_PROPERTY_CTE, PROPS_CTE, date_of_ms, lenient
 from shoplake.sources import category_tree, item_properties, register_views, shop_events
 
@@ -203,17 +203,7 @@ FROM item_properties WHERE property IN ('categoryid', 'available') GROUP BY valu
 
 def item_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per item: current category and availability, property count, first and last day."""
-    props = lake_props(spark, data_dir).where(F.col("itemid").isNotNull() & F.col("date").isNotNull())
-    cat = history.current_property_value(props, "categoryid", "categoryid")
-    avail = history.current_property_value(props, "available", "available")
-    base = props.groupBy("itemid").agg(
-        F.count_distinct("property").alias("properties"),
-        F.min("date").alias("first_seen"),
-        F.max("date").alias("last_updated"),
-    )
-    return base.join(cat, "itemid", "left").join(avail, "itemid", "left").select(
-        "itemid", "categoryid", "available", "properties", "first_seen", "last_updated"
-    )
+    return profiles.item_dimension(lake_props(spark, data_dir))
 
 
 ITEM_DIMENSION_SQL = f"""

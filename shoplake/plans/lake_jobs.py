@@ -10,17 +10,22 @@ reads.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from shoplake import schemas
-from shoplake.operators import conversions
+from shoplake.operators import conversions, profiles, snapshots
 from shoplake.operators.facts import item_facts as build_item_facts
 from shoplake.plans.facts import ITEM_FACTS_SQL
+from shoplake.plans.sqltext import date_of_ms, lenient
 from shoplake.sources import (
     category_tree,
     item_properties,
+    overwrite_partitions,
+    publish_external,
     publish_table,
     read_csv_feed,
     read_lake,
@@ -37,7 +42,8 @@ ITEM_FILES = 24
 
 # Default warehouse database and table names.
 DEFAULT_DATABASE = "ecommerce_data"
-DEFAULT_TABLE_NAMES = {"cats": "cats", "events": "events", "props": "props", "items": "items"}
+LAKE_TABLES = ("cats", "events", "props", "items")
+DEFAULT_TABLE_NAMES = {name: name for name in LAKE_TABLES}
 
 
 @dataclass(frozen=True)
@@ -96,26 +102,99 @@ def publish_tables_job(
     database: str = DEFAULT_DATABASE,
     table_names: dict[str, str] | None = None,
     warehouse_root: str | None = None,
+    only: tuple[str, ...] = LAKE_TABLES,
 ) -> DataFrame:
-    """Copy the four lake tables unchanged into warehouse tables, replacing their contents.
+    """Copy the lake tables unchanged into catalog tables, replacing their contents.
 
     Returns one row per published table with the row count it now holds.
     """
     names = {**DEFAULT_TABLE_NAMES, **(table_names or {})}
     root = warehouse_root or f"{lake.root}-warehouse"
+    # Opening every table first keeps an incomplete lake from being published in part.
+    tables = {key: read_lake(spark, getattr(lake, key)) for key in only}
     ensure_database(spark, database, f"{root}/{database}.db")
-    for key in ("cats", "events", "props", "items"):
-        publish_table(read_lake(spark, getattr(lake, key)), names[key], database, location=f"{root}/{database}.db/{names[key]}")
+    for key, table in tables.items():
+        publish_table(table, names[key], database, location=f"{root}/{database}.db/{names[key]}")
     counts = [
         spark.table(f"`{database}`.`{names[key]}`").agg(F.count(F.lit(1)).alias("row_count")).select(
             F.lit(key).alias("table_name"), "row_count"
         )
-        for key in ("cats", "events", "props", "items")
+        for key in tables
     ]
-    out = counts[0]
-    for c in counts[1:]:
-        out = out.unionByName(c)
-    return out
+    return reduce(DataFrame.unionByName, counts)
+
+
+def publish_external_job(
+    spark: SparkSession,
+    lake: LakePaths,
+    connector: str,
+    options: dict[str, str],
+    table_option: str = "table",
+    table_pattern: str = DEFAULT_DATABASE + ".{table}",
+    table_names: dict[str, str] | None = None,
+) -> dict[str, dict[str, str]]:
+    """Send the four lake tables to an external warehouse through its Spark connector.
+
+    ``options`` reach the connector as given. ``table_option`` is the option in
+    which it expects a table's name, and ``table_pattern`` that name, with
+    ``{table}`` replaced by the table's own. Returns the options of each table,
+    with which the same connector reads it back.
+    """
+    names = {**DEFAULT_TABLE_NAMES, **(table_names or {})}
+    tables = {key: read_lake(spark, getattr(lake, key)) for key in LAKE_TABLES}
+    targets = {key: {**options, table_option: table_pattern.format(table=names[key])} for key in LAKE_TABLES}
+    for key, table in tables.items():
+        publish_external(table, connector, targets[key])
+    return targets
+
+
+def column_summary(table: DataFrame, name: str) -> DataFrame:
+    """One row per column of ``table``: its type, the table's rows and the column's NULLs, from one scan."""
+    nulls = [F.count_if(F.col(c).isNull()).alias(c) for c in table.columns]
+    columns = [
+        F.struct(F.lit(c).alias("column_name"), F.lit(t).alias("data_type"), F.col(f"_nulls.{c}").alias("null_count"))
+        for c, t in table.dtypes
+    ]
+    return (
+        table.agg(F.count(F.lit(1)).alias("row_count"), F.struct(*nulls).alias("_nulls"))
+        .select("row_count", F.explode(F.array(*columns)).alias("_c"))
+        .select(F.lit(name).alias("table_name"), "_c.column_name", "_c.data_type", "row_count", "_c.null_count")
+    )
+
+
+def erase_visitors_job(
+    spark: SparkSession,
+    lake: LakePaths,
+    visitors: DataFrame,
+    database: str = DEFAULT_DATABASE,
+    table_names: dict[str, str] | None = None,
+    warehouse_root: str | None = None,
+) -> None:
+    """Remove all events of the visitors listed in ``visitorid`` from lake and warehouse.
+
+    The remaining events are first written beside the lake table and then
+    replace it. A one-row note marks that copy as complete, so a rerun after a
+    stop in the middle of the replacement goes on from the copy; both are
+    emptied once it is done. Then the fact table is rebuilt and the warehouse
+    tables of events and items are replaced.
+    """
+    copy, note = f"{lake.root}/events-kept", f"{lake.root}/events-kept-note"
+    try:
+        interrupted = not read_lake(spark, note).isEmpty()
+    except AnalysisException:  # no erasure has run on this lake yet
+        interrupted = False
+    listed = visitors.select("visitorid").where(F.col("visitorid").isNotNull()).distinct()
+    if not interrupted:
+        read_lake(spark, lake.events).join(listed, "visitorid", "left_anti").select(
+            schemas.LAKE_EVENTS.fieldNames()
+        ).write.mode("overwrite").parquet(copy)
+        spark.range(1).write.mode("overwrite").parquet(note)
+    kept = read_lake(spark, copy).join(listed, "visitorid", "left_anti").select(schemas.LAKE_EVENTS.fieldNames())
+    write_lake(kept, lake.events, EVENT_FILES)
+    spark.range(0).write.mode("overwrite").parquet(note)
+    spark.createDataFrame([], schemas.LAKE_EVENTS).write.mode("overwrite").parquet(copy)
+    item_facts_job(spark, lake)
+    publish_tables_job(spark, lake, database, table_names, warehouse_root, only=("events", "items"))
 
 
 def full_refresh_job(
@@ -209,6 +288,62 @@ def full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def publish_external_warehouse(spark: SparkSession, data_dir: str, connector: str = "orc") -> DataFrame:
+    """Build the lake, send its tables through a connector and describe what the warehouse then holds.
+
+    A file format that keeps column types stands in for a warehouse; its
+    tables are folders, named by the ``path`` option.
+    """
+    lake = build_lake(spark, data_dir, "external")
+    targets = publish_external_job(spark, lake, connector, {}, "path", f"{lake.root}-external/{{table}}")
+    held = [column_summary(spark.read.format(connector).options(**o).load(), key) for key, o in targets.items()]
+    return reduce(DataFrame.unionByName, held)
+
+
+def item_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the analysts' item table, store it in the lake and publish it; returns the published rows."""
+    root = run_dir(spark, "item-profiles")
+    props = conversions.lake_properties(item_properties(spark, data_dir))
+    built = profiles.item_profiles(category_tree(spark, data_dir), shop_events(spark, data_dir), props)
+    write_lake(built, f"{root}/profiles")
+    ensure_database(spark, DEFAULT_DATABASE, f"{root}/warehouse/{DEFAULT_DATABASE}.db")
+    publish_table(read_lake(spark, f"{root}/profiles"), "item_profiles", DEFAULT_DATABASE, f"{root}/warehouse/item_profiles")
+    return spark.table(f"{DEFAULT_DATABASE}.item_profiles")
+
+
+def item_facts_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store one dated copy of the item fact table per day with feed rows, and return them all.
+
+    Each day is a partition of its own: it can be read alone, and writing a
+    day again replaces only that day.
+    """
+    path = f"{run_dir(spark, 'item-snapshots')}/snapshots"
+    cats, events, props = category_tree(spark, data_dir), shop_events(spark, data_dir), item_properties(spark, data_dir)
+    facts = snapshots.fact_snapshots(cats, events, props, snapshots.feed_days(events, props))
+    overwrite_partitions(facts, path, "snapshot_date")
+    return spark.read.schema(facts.schema).parquet(path).select(facts.columns)
+
+
+# Feed rows are cut at each day with a row, then the fact table is built from what is left.
+ITEM_FACTS_SNAPSHOTS_SQL = f"""
+WITH days AS (SELECT DISTINCT {date_of_ms('timestamp')} AS d FROM (SELECT timestamp FROM shop_events
+  UNION ALL SELECT timestamp FROM item_properties) WHERE timestamp IS NOT NULL),
+p AS (SELECT itemid, property, {lenient('value')} AS v, {date_of_ms('timestamp')} AS date FROM item_properties
+  WHERE property IN ('categoryid', 'available') AND itemid IS NOT NULL AND timestamp IS NOT NULL),
+r AS (SELECT d, p.*, rank() OVER (PARTITION BY d, itemid, property ORDER BY date DESC) AS newest
+  FROM days JOIN p ON p.date <= d),
+e AS (SELECT d, itemid, count(*) FILTER (WHERE event = 'view') AS views,
+  count(*) FILTER (WHERE event = 'addtocart') AS added_to_cart,
+  count(*) FILTER (WHERE event = 'transaction') AS purchased
+  FROM days JOIN shop_events s ON s.timestamp IS NULL OR {date_of_ms('s.timestamp')} <= d GROUP BY 1, 2)
+SELECT c.d AS snapshot_date, c.itemid, c.v AS categoryid, t.parentid, coalesce(e.views, 0) AS views,
+  coalesce(e.added_to_cart, 0) AS added_to_cart, coalesce(e.purchased, 0) AS purchased, a.v AS available
+FROM r c JOIN r a ON c.d = a.d AND c.itemid = a.itemid AND a.property = 'available' AND a.newest = 1
+LEFT JOIN category_tree t ON c.v = t.categoryid
+LEFT JOIN e ON c.d = e.d AND c.itemid = e.itemid
+WHERE c.property = 'categoryid' AND c.newest = 1
+"""
+
 INGEST_CATEGORIES_SQL = "SELECT categoryid, parentid FROM category_tree"
 
 INGEST_EVENTS_SQL = """

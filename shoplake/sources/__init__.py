@@ -2,7 +2,7 @@
 
 from shoplake.sources.tables import read_table, category_tree, item_properties, shop_events, feed_lines
 from shoplake.sources.workspace import shared_dir, run_dir
-from shoplake.sources.lake import overwrite_partitions, publish_table, read_lake, register_views, write_lake
+from shoplake.sources.lake import overwrite_partitions, publish_external, publish_table, read_lake, register_views, write_lake
 from shoplake.sources.csv_feeds import read_csv_feed
 
 __all__ = [
@@ -16,6 +16,7 @@ __all__ = [
     "read_lake",
     "write_lake",
     "publish_table",
+    "publish_external",
     "overwrite_partitions",
     "register_views",
     "read_csv_feed",

@@ -10,10 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-#: Formats that the session catalog stores itself.
-CATALOG_FORMATS = ("parquet", "orc", "json", "csv", "text", "avro", "hive")
-
-
 def read_lake(spark: SparkSession, path: str) -> DataFrame:
     """Open a lake table; its schema comes from the Parquet footers."""
     return spark.read.parquet(path)
@@ -46,30 +42,27 @@ def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
     )
 
 
-def publish_table(
-    df: DataFrame,
-    name: str,
-    database: str,
-    location: str | None = None,
-    fmt: str = "parquet",
-    options: dict[str, str] | None = None,
-) -> None:
-    """Replace the warehouse table ``database.name`` with the rows of ``df``.
+def publish_table(df: DataFrame, name: str, database: str, location: str | None = None, fmt: str = "parquet") -> None:
+    """Replace the catalog table ``database.name`` with the rows of ``df``.
 
     With ``location`` the table's files live there, which lets a rerun replace
-    a table whose folder survived an earlier session. Any format outside
-    ``CATALOG_FORMATS`` goes to an external warehouse through its own data
-    source, and ``options`` say where and under which name.
+    a table whose folder survived an earlier session.
     """
-    writer = df.write.mode("overwrite").format(fmt).options(**(options or {}))
-    if fmt not in CATALOG_FORMATS:
-        writer.save()
-        return
+    writer = df.write.mode("overwrite").format(fmt)
     if location is not None:
         writer = writer.option("path", location)
     writer.saveAsTable(f"{database}.{name}")
 
 
+def publish_external(df: DataFrame, connector: str, options: dict[str, str]) -> None:
+    """Replace a table outside the catalog with the rows of ``df``.
+
+    ``connector`` names an installed Spark data source. ``options`` reach it as
+    given and say which table to write and how.
+    """
+    df.write.format(connector).options(**options).mode("overwrite").save()
+
+
 def register_views(tables: dict[str, DataFrame]) -> None:
     """Expose each DataFrame as a session view under its name, for queries written in Spark SQL."""
     for name, df in tables.items():
