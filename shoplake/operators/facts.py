@@ -5,9 +5,9 @@ maximum and one semi-join on (item, property, date); one grouping by item
 then gathers each item's newest category and availability rows, and
 exploding the two lists gives their combinations (ties multiply). The result
 is partitioned by item, so the join with the per-item event counts needs no
-further shuffle of it. The category tree is broadcast for the one-hop parent
-lookup only after its size is checked, and a single aggregate of the events
-supplies all three counts, with one scan of the event log.
+further shuffle of it. A single aggregate of the events supplies all three
+counts, with one scan of the event log. Whether the small category tree is
+broadcast for the one-hop parent lookup is left to Spark, which knows its size.
 """
 
 from __future__ import annotations
@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 from shoplake.functions import lenient_int
 from shoplake.operators.funnel import pivot_counts, with_counts
 from shoplake.operators.history import current_property, latest_rows
-from shoplake.operators.sizing import broadcast_if_small
 from shoplake.schemas import AVAILABILITY_PROPERTY, CATEGORY_PROPERTY
 
 ITEM_COLUMNS = ["itemid", "categoryid", "parentid", "views", "added_to_cart", "purchased", "available"]
@@ -42,7 +41,7 @@ def with_parent(rows: DataFrame, cats: DataFrame) -> DataFrame:
     columns of ``rows``, parentid.
     """
     parents = cats.select("categoryid", "parentid").where(F.col("categoryid").isNotNull())
-    return rows.join(broadcast_if_small(parents), "categoryid", "left")
+    return rows.join(parents, "categoryid", "left")
 
 
 def item_category_parent(props: DataFrame, cats: DataFrame) -> DataFrame:

@@ -9,11 +9,12 @@ event and property rows and merges them into a stored state:
   leniently on the newest date seen so far, with how many rows carry each
   (a newer date replaces them, the same date adds to them).
 
-Each run writes its state version as partition ``day=<day>`` of the state
-table with dynamic partition overwrite, which commits the partition only
-when the run's job succeeds. A present partition therefore marks its day
+Each run writes its state version as partition ``run=<number>/day=<day>`` of
+the state table with dynamic partition overwrite, which commits the partition
+only when the run's job succeeds. A present partition therefore marks its day
 as applied: a rerun of an applied day changes nothing and a restart resumes
-at the first unapplied day. The fact table is derived
+at the first unapplied day. A day that arrives after later ones is merged into
+the newest state like any other. The fact table is derived
 from the latest state: every combination of an item's newest category rows
 and availability rows (copies multiplied), its category's tree rows and its
 counts, as the full rebuild gives.
@@ -132,14 +133,14 @@ def facts_from_state(state: DataFrame, cats: DataFrame) -> DataFrame:
     ).select(*ITEM_COLUMNS)
 
 
-def applied_days(spark: SparkSession, root: str) -> list[dt.date]:
-    """Days whose state partition exists, from a listing of the state table's files."""
+def applied_runs(spark: SparkSession, root: str) -> list[tuple[int, dt.date]]:
+    """Number and day of every run whose state is stored, oldest first, from the state table's file listing."""
     try:
         files = spark.read.parquet(f"{root}/state").inputFiles()
     except AnalysisException:
         return []
-    found = {m.group(1) for f in files for m in [re.search(r"/day=(\d{4}-\d{2}-\d{2})/", f)] if m}
-    return sorted(dt.date.fromisoformat(d) for d in found)
+    found = {m.groups() for f in files for m in [re.search(r"/run=(\d+)/day=(\d{4}-\d{2}-\d{2})/", f)] if m}
+    return sorted((int(run), dt.date.fromisoformat(day)) for run, day in found)
 
 
 def pending_days(events: DataFrame, props: DataFrame) -> list[dt.date]:
@@ -150,46 +151,44 @@ def pending_days(events: DataFrame, props: DataFrame) -> list[dt.date]:
     return sorted(r[0] for r in days.where(F.col("d").isNotNull()).distinct().collect())
 
 
-def read_state(spark: SparkSession, root: str, day: dt.date) -> DataFrame:
-    """The state as it stood after ``day`` was applied."""
-    stored = spark.read.schema(f"{STATE_SCHEMA}, day date").parquet(f"{root}/state")
-    return stored.where(F.col("day") == F.lit(day)).drop("day")
-
-
-def apply_day(
-    spark: SparkSession,
-    root: str,
-    events: DataFrame,
-    props: DataFrame,
-    day: dt.date,
-    first: bool,
-    previous: dt.date | None,
-) -> None:
-    """Merge one day's rows into the state after ``previous`` and store it as the day's partition."""
-    parts = day_parts(day_rows(events, day, first), day_rows(props, day, first))
-    state = read_state(spark, root, previous) if previous else spark.createDataFrame([], STATE_SCHEMA)
+def read_state(spark: SparkSession, root: str, run: int) -> DataFrame:
+    """The state as run number ``run`` left it."""
+    states = spark.read.schema(f"{STATE_SCHEMA}, run int, day date").parquet(f"{root}/state")
+    return states.where(F.col("run") == F.lit(run)).drop("run", "day")
+
+
+def apply_day(spark: SparkSession, root: str, events: DataFrame, props: DataFrame, day: dt.date) -> None:
+    """Merge one day's rows into the newest state and store the result; an applied day changes nothing.
+
+    Days may arrive in any order: counts add up, and older property rows never
+    replace newer ones.
+    """
+    runs = applied_runs(spark, root)
+    if day in {applied for _, applied in runs}:
+        return
+    parts = day_parts(day_rows(events, day, not runs), day_rows(props, day, not runs))
+    last = runs[-1][0] if runs else 0
+    state = read_state(spark, root, last) if runs else spark.createDataFrame([], STATE_SCHEMA)
     (
         merge_state(state, parts)
-        .withColumn("day", F.lit(day))
+        .withColumns({"run": F.lit(last + 1), "day": F.lit(day)})
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
+        .partitionBy("run", "day")
         .parquet(f"{root}/state")
     )
 
 
 def refresh(spark: SparkSession, root: str, events: DataFrame, props: DataFrame, cats: DataFrame) -> DataFrame:
     """Apply every day not yet applied, oldest first, then store and return the fact table."""
-    days = pending_days(events, props)
-    if not days:
+    applied = {day for _, day in applied_runs(spark, root)}
+    for day in pending_days(events, props):
+        if day not in applied:
+            apply_day(spark, root, events, props, day)
+    runs = applied_runs(spark, root)
+    if not runs:
         return spark.createDataFrame([], ", ".join(f"{c} int" for c in ITEM_COLUMNS))
-    done = set(applied_days(spark, root))
-    previous = None
-    for i, day in enumerate(days):
-        if day not in done:
-            apply_day(spark, root, events, props, day, first=(i == 0), previous=previous)
-        previous = day
-    write_lake(facts_from_state(read_state(spark, root, days[-1]), cats), f"{root}/items")
+    write_lake(facts_from_state(read_state(spark, root, runs[-1][0]), cats), f"{root}/items")
     return read_lake(spark, f"{root}/items")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplake.plans.facts import CURRENT_PROPERTIES_SQL
 from shoplake.plans.lake_jobs import INGEST_EVENTS_SQL
-from shoplake.sources import read_lake, run_dir
+from shoplake.sources import read_lake, run_dir, write_lake
 from shoplake.streaming import jobs
 
 
@@ -52,7 +52,7 @@ def streaming_item_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-item view, cart and purchase counts kept current while events stream in."""
     root = run_dir(spark, "stream-funnel")
     jobs.item_funnel_stream(_events(spark, data_dir), f"{root}/counts", f"{root}/checkpoint").awaitTermination()
-    return jobs.read_item_funnel(spark, f"{root}/counts")
+    return jobs.fold_partials(spark, f"{root}/counts", jobs.merge_funnel_partials)
 
 
 STREAMING_ITEM_FUNNEL_SQL = """
@@ -68,7 +68,7 @@ def streaming_hourly_item_views(spark: SparkSession, data_dir: str) -> DataFrame
     """Views per item and event-time hour, computed while events stream in."""
     root = run_dir(spark, "stream-hourly")
     jobs.hourly_item_views_stream(_events(spark, data_dir), f"{root}/views", f"{root}/checkpoint").awaitTermination()
-    return jobs.read_hourly_item_views(spark, f"{root}/views")
+    return jobs.fold_partials(spark, f"{root}/views", jobs.merge_hourly_partials)
 
 
 STREAMING_HOURLY_ITEM_VIEWS_SQL = """
@@ -81,7 +81,8 @@ FROM shop_events WHERE event = 'view' AND itemid IS NOT NULL AND timestamp IS NO
 def streaming_session_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitor visits with a 30-minute inactivity gap, computed while events stream in."""
     root = run_dir(spark, "stream-sessions")
-    jobs.session_windows_stream(_events(spark, data_dir), f"{root}/visits", f"{root}/checkpoint").awaitTermination()
+    jobs.session_windows_stream(_events(spark, data_dir), f"{root}/activity", f"{root}/checkpoint").awaitTermination()
+    write_lake(jobs.visits_of(jobs.fold_partials(spark, f"{root}/activity", jobs.merge_activity)), f"{root}/visits")
     return read_lake(spark, f"{root}/visits")
 
 
@@ -98,7 +99,7 @@ def streaming_current_properties(spark: SparkSession, data_dir: str) -> DataFram
     """Each item's current property values maintained while property rows stream in."""
     root = run_dir(spark, "stream-properties")
     jobs.current_properties_stream(_props(spark, data_dir), f"{root}/current", f"{root}/checkpoint").awaitTermination()
-    return jobs.read_current_properties(spark, f"{root}/current")
+    return jobs.fold_partials(spark, f"{root}/current", jobs.merge_property_partials)
 
 
 STREAMING_CURRENT_PROPERTIES_SQL = CURRENT_PROPERTIES_SQL

@@ -9,7 +9,6 @@ from shoplake.functions import epoch_ms_to_date, lenient_int
 from shoplake.operators import history
 from shoplake.operators.asof import as_of_join
 from shoplake.operators.conversions import lake_events, lake_properties
-from shoplake.operators.sizing import broadcast_if_small
 from shoplake.plans.sqltext import PROPS_CTE, date_of_ms, lenient
 from shoplake.sources import category_tree, item_properties, overwrite_partitions, read_lake, run_dir, shop_events, write_lake
 
@@ -120,7 +119,7 @@ def category_history(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("categoryid")
         .agg(F.min("parentid").alias("parentid"))
     )
-    return intervals.join(broadcast_if_small(parents), "categoryid", "left").select(
+    return intervals.join(parents, "categoryid", "left").select(
         "itemid", "categoryid", "parentid", "valid_from", "valid_to"
     )
 

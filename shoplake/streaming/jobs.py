@@ -13,12 +13,11 @@ from pyspark.sql.utils import AnalysisException
 
 from shoplake import schemas
 from shoplake.functions import epoch_ms_to_hour
-from shoplake.operators import conversions, funnel, history
+from shoplake.operators import conversions, funnel, history, sessions
 
 EVENT_COLUMNS = ["timestamp", "visitorid", "event", "itemid", "transactionid"]
-# A visit continues while consecutive rows are at most this far apart; the
-# session window gap is one millisecond more because window ends are exclusive.
-VISIT_GAP_MS = 30 * 60 * 1000
+# Number of micro-batches after which their partial results are folded into the keyed table.
+FOLD_EVERY = 50
 
 
 def feed_stream(
@@ -63,11 +62,17 @@ def dedup_events_stream(events: DataFrame, lake_path: str, checkpoint: str, avai
     return _run(firsts.writeStream.format("parquet").outputMode("append").option("path", lake_path), checkpoint, available_now)
 
 
-def _partials_sink(sink: str, reduce_batch: Callable[[DataFrame], DataFrame]):
-    """foreachBatch function writing the batch's partial result to ``<sink>/batch_id=<id>``."""
+def _keyed_sink(sink: str, reduce_batch: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame], DataFrame]):
+    """foreachBatch function that keeps a keyed table from mergeable partial results.
+
+    Each batch's partial goes to ``<sink>/batch_id=<id>``, which a replayed
+    batch overwrites. From time to time the partials are folded into the table.
+    """
 
     def write(batch: DataFrame, batch_id: int) -> None:
         reduce_batch(batch).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        if (batch_id + 1) % FOLD_EVERY == 0:
+            fold_partials(batch.sparkSession, sink, merge)
 
     return write
 
@@ -82,37 +87,29 @@ def _ids(spark: SparkSession, folder: str, key: str) -> list[int]:
 
 
 def read_partials(spark: SparkSession, sink: str) -> DataFrame:
-    """The newest compacted base of a partial-result sink plus every partial written after it."""
-    bases = _ids(spark, f"{sink}_base", "upto")
+    """The newest version of a keyed table plus every partial result written after it."""
+    versions = _ids(spark, f"{sink}_complete", "upto")
     parts = spark.read.parquet(sink)
-    if not bases:
+    if not versions:
         return parts.drop("batch_id")
-    upto = bases[-1]
-    newer = parts.where(F.col("batch_id") > F.lit(upto)).drop("batch_id")
-    return spark.read.parquet(f"{sink}_base/upto={upto}").unionByName(newer)
+    newer = parts.where(F.col("batch_id") > F.lit(versions[-1])).drop("batch_id")
+    return spark.read.parquet(f"{sink}_table/upto={versions[-1]}").unionByName(newer)
 
 
-def compact_partials(spark: SparkSession, sink: str, reduce: Callable[[DataFrame], DataFrame]) -> None:
-    """Merge the base and the partials written so far into a new base, leaving every file in place.
+def fold_partials(spark: SparkSession, sink: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Merge all partial results into a new version of the keyed table and return it.
 
-    ``reduce`` maps partial rows to partial rows of the same schema (a sum or
-    newest-date merge). Readers then skip the partials the new base covers,
-    so their work stops growing with the number of micro-batches. Batches
-    written while compacting are newer than the base and stay readable.
+    ``merge`` maps partial rows to one row per key, in the same columns. A
+    version counts only once its entry in ``<sink>_complete`` exists, so a stop
+    while writing leaves the version before it in force. Readers then skip the
+    partials that the version covers.
     """
-    ids = _ids(spark, sink, "batch_id")
-    bases = _ids(spark, f"{sink}_base", "upto")
-    if not ids or (bases and ids[-1] <= bases[-1]):
-        return
-    upto = ids[-1]
-    parts = spark.read.parquet(sink).where(F.col("batch_id") <= F.lit(upto))
-    if bases:
-        merged = spark.read.parquet(f"{sink}_base/upto={bases[-1]}").unionByName(
-            parts.where(F.col("batch_id") > F.lit(bases[-1])).drop("batch_id")
-        )
-    else:
-        merged = parts.drop("batch_id")
-    reduce(merged).write.mode("errorifexists").parquet(f"{sink}_base/upto={upto}")
+    batches, versions = _ids(spark, sink, "batch_id"), _ids(spark, f"{sink}_complete", "upto")
+    upto = batches[-1]
+    if not versions or upto > versions[-1]:
+        merge(read_partials(spark, sink)).write.mode("overwrite").parquet(f"{sink}_table/upto={upto}")
+        spark.range(1).write.mode("overwrite").parquet(f"{sink}_complete/upto={upto}")
+    return spark.read.parquet(f"{sink}_table/upto={upto}")
 
 
 def _funnel_partials(batch: DataFrame) -> DataFrame:
@@ -121,7 +118,7 @@ def _funnel_partials(batch: DataFrame) -> DataFrame:
 
 def item_funnel_stream(events: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keep per-item view, cart and purchase counts as per-batch partial counts."""
-    return _run(events.writeStream.foreachBatch(_partials_sink(sink, _funnel_partials)), checkpoint, available_now)
+    return _run(events.writeStream.foreachBatch(_keyed_sink(sink, _funnel_partials, merge_funnel_partials)), checkpoint, available_now)
 
 
 def merge_funnel_partials(parts: DataFrame) -> DataFrame:
@@ -148,7 +145,7 @@ def hourly_item_views_stream(events: DataFrame, sink: str, checkpoint: str, avai
 
     A late row counts in the hour of its own timestamp, however late it is.
     """
-    return _run(events.writeStream.foreachBatch(_partials_sink(sink, _hourly_partials)), checkpoint, available_now)
+    return _run(events.writeStream.foreachBatch(_keyed_sink(sink, _hourly_partials, merge_hourly_partials)), checkpoint, available_now)
 
 
 def merge_hourly_partials(parts: DataFrame) -> DataFrame:
@@ -161,21 +158,28 @@ def read_hourly_item_views(spark: SparkSession, sink: str) -> DataFrame:
     return merge_hourly_partials(read_partials(spark, sink))
 
 
+def merge_activity(parts: DataFrame) -> DataFrame:
+    """One row per (visitorid, bucket) from partial activity buckets."""
+    return parts.groupBy("visitorid", "bucket").agg(
+        F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"), F.sum("events").alias("events")
+    )
+
+
 def session_windows_stream(events: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
-    """Visitor visits as session windows; each batch rewrites the visit table.
+    """Keep each visitor's activity per half hour, from which :func:`visits_of` reads the visits.
 
-    Rows at most ``VISIT_GAP_MS`` apart share a visit, and a late row that
-    bridges two visits merges them; nothing is dropped for lateness.
+    A late row only widens its own bucket, however late it is, so nothing is
+    dropped and no batch rewrites what other visitors did.
     """
-    rows = events.where(F.col("visitorid").isNotNull() & F.col("timestamp").isNotNull())
-    visits = rows.groupBy(
-        "visitorid", F.session_window(F.timestamp_millis("timestamp"), f"{VISIT_GAP_MS + 1} milliseconds").alias("w")
-    ).agg(F.min("timestamp").alias("start_ms"), F.max("timestamp").alias("end_ms"), F.count(F.lit(1)).alias("events"))
+    return _run(events.writeStream.foreachBatch(_keyed_sink(sink, sessions.activity_buckets, merge_activity)), checkpoint, available_now)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select("visitorid", "start_ms", "end_ms", "events").write.mode("overwrite").parquet(sink)
 
-    return _run(visits.writeStream.outputMode("complete").foreachBatch(write), checkpoint, available_now)
+def visits_of(activity: DataFrame) -> DataFrame:
+    """Visits with a gap of at most 30 minutes between rows: visitorid, start_ms, end_ms, events."""
+    visits = sessions.number_visits(activity).groupBy("visitorid", "session_no").agg(
+        F.min("first_ms").alias("start_ms"), F.max("last_ms").alias("end_ms"), F.sum("events").alias("events")
+    )
+    return visits.drop("session_no")
 
 
 def _property_partials(batch: DataFrame) -> DataFrame:
@@ -188,7 +192,7 @@ def current_properties_stream(props: DataFrame, sink: str, checkpoint: str, avai
     A newer date replaces, an equal date adds and an older date changes
     nothing, so the partials merge to the same table in any arrival order.
     """
-    return _run(props.writeStream.foreachBatch(_partials_sink(sink, _property_partials)), checkpoint, available_now)
+    return _run(props.writeStream.foreachBatch(_keyed_sink(sink, _property_partials, merge_property_partials)), checkpoint, available_now)
 
 
 def merge_property_partials(parts: DataFrame) -> DataFrame:

@@ -98,17 +98,14 @@ def _brute_pairs(groups: dict, min_groups: int) -> list[tuple]:
 
 
 def test_pairs_with_large_groups_match_brute_force(spark):
-    # Made-up groups: one very large group, overlapping small ones, repeats and rare items.
-    groups = {1: list(range(40)), 2: [1, 2, 3], 3: [1, 2, 3, 3], 4: [2, 3, 50], 5: [50, 51, 1], 6: [1, 2, 60, 61, 62, 63], 7: [60, 61, 62, 63, 1, 2]}
+    # Made-up groups: large groups that share an item, overlapping small ones, repeats and rare items.
+    groups = {1: list(range(40)), 8: list(range(1, 90, 3)), 9: [1, *range(30, 60)], 2: [1, 2, 3], 3: [1, 2, 3, 3], 4: [2, 3, 50], 5: [50, 51, 1], 6: [1, 2, 60, 61, 62, 63], 7: [60, 61, 62, 63, 1, 2]}
     rows = [(g, i) for g, items in groups.items() for i in items]
     df = spark.createDataFrame(rows, "g int, item int")
     for min_groups in (1, 2, 3):
-        for large_group in (2, 5, 1000):
-            got = co_occurring_pairs(df, ["g"], "item", min_groups, large_group=large_group, chunk_items=3)
-            assert spark_rows(got.select("item_a", "item_b", "groups")) == _brute_pairs(groups, min_groups), (
-                min_groups,
-                large_group,
-            )
+        for chunk_items in (3, 7, 1000):
+            got = co_occurring_pairs(df, ["g"], "item", min_groups, chunk_items=chunk_items)
+            assert spark_rows(got.select("item_a", "item_b", "groups")) == _brute_pairs(groups, min_groups)
 
 
 def _baskets(spark, folder):
@@ -227,6 +224,12 @@ def test_similar_items_reports_exact_similarities(spark):
         assert r.item_a < r.item_b
         assert abs(r.similarity - len(a & b) / len(a | b)) < 1e-12
         assert r.similarity >= learning.SIMILARITY_THRESHOLD
+    close = {
+        (a, b)
+        for a, b in itertools.combinations(sorted(viewers), 2)
+        if len(viewers[a] & viewers[b]) >= learning.SIMILARITY_THRESHOLD * len(viewers[a] | viewers[b])
+    }
+    assert close and len(got) >= 0.6 * len(close)
 
 
 def test_segments_recommendations_and_forecast_shapes(spark):

@@ -56,12 +56,24 @@ def test_incremental_equals_rebuild_and_restarts(spark):
     days = incremental.pending_days(events, props)
     assert days == [dt.date(1970, 1, 1), dt.date(1970, 1, 2), dt.date(1970, 1, 3)]
     # A run that stops after the first day, then a restart that resumes.
-    incremental.apply_day(spark, root, events, props, days[0], True, None)
-    assert incremental.applied_days(spark, root) == days[:1]
+    incremental.apply_day(spark, root, events, props, days[0])
+    assert incremental.applied_runs(spark, root) == [(1, days[0])]
     got = incremental.refresh(spark, root, events, props, cats)
     assert spark_rows(got) == want
     # Rerunning an applied day, or the whole refresh, changes nothing.
-    incremental.apply_day(spark, root, events, props, days[1], False, days[0])
+    incremental.apply_day(spark, root, events, props, days[1])
+    assert spark_rows(incremental.refresh(spark, root, events, props, cats)) == want
+
+
+def test_incremental_takes_late_days_and_times_before_the_epoch(spark):
+    events, props, cats = _frames(spark)
+    early = spark.createDataFrame([(-500, 1, "view", 1, None), (-D - 5, 1, "view", 1, None)], schemas.RAW_EVENTS)
+    events = events.unionByName(early)
+    want = spark_rows(item_facts(cats, conversions.lake_events(events), conversions.lake_properties(props)))
+    root = tempfile.mkdtemp(prefix="incremental-late-")
+    days = incremental.pending_days(events, props)
+    for day in [days[-1], days[1]]:
+        incremental.apply_day(spark, root, events, props, day)
     assert spark_rows(incremental.refresh(spark, root, events, props, cats)) == want
 
 

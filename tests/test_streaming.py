@@ -85,7 +85,7 @@ def test_hourly_stream_restart(spark):
 def test_session_stream_restart(spark):
     sink, everything = _two_runs(spark, jobs.session_windows_stream, WAVE_1, WAVE_2, schemas.RAW_EVENTS)
     summary = sessions.session_summary(sessions.sessionize(everything)).select("visitorid", "start_ms", "end_ms", "events")
-    assert spark_rows(spark.read.parquet(sink)) == spark_rows(summary)
+    assert spark_rows(jobs.visits_of(jobs.fold_partials(spark, sink, jobs.merge_activity))) == spark_rows(summary)
 
 
 def test_current_properties_stream_restart(spark):
@@ -101,16 +101,33 @@ def test_compaction_keeps_merged_results(spark):
     src, sink, checkpoint = f"{root}/source", f"{root}/counts", f"{root}/checkpoint"
     _write_wave(spark, src, WAVE_1, schemas.RAW_EVENTS, "wave1")
     jobs.item_funnel_stream(_stream(spark, src, schemas.RAW_EVENTS), sink, checkpoint).awaitTermination()
-    jobs.compact_partials(spark, sink, jobs.merge_funnel_partials)
+    jobs.fold_partials(spark, sink, jobs.merge_funnel_partials)
     _write_wave(spark, src, WAVE_2, schemas.RAW_EVENTS, "wave2")
     jobs.item_funnel_stream(_stream(spark, src, schemas.RAW_EVENTS), sink, checkpoint).awaitTermination()
     everything = spark.createDataFrame(WAVE_1 + WAVE_2, schemas.RAW_EVENTS)
     want = spark_rows(funnel.pivot_counts(everything.where(F.col("itemid").isNotNull())))
     assert spark_rows(jobs.read_item_funnel(spark, sink)) == want
-    jobs.compact_partials(spark, sink, jobs.merge_funnel_partials)
-    jobs.compact_partials(spark, sink, jobs.merge_funnel_partials)
+    jobs.fold_partials(spark, sink, jobs.merge_funnel_partials)
+    jobs.fold_partials(spark, sink, jobs.merge_funnel_partials)
     assert spark_rows(jobs.read_item_funnel(spark, sink)) == want
-    assert len(jobs._ids(spark, f"{sink}_base", "upto")) == 2
+    assert len(jobs._ids(spark, f"{sink}_complete", "upto")) == 2
+    assert spark_rows(jobs.fold_partials(spark, sink, jobs.merge_funnel_partials)) == want
+
+
+def test_long_runs_fold_as_they_go(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "FOLD_EVERY", 1)
+    sink, everything = _two_runs(spark, jobs.hourly_item_views_stream, WAVE_1, WAVE_2, schemas.RAW_EVENTS)
+    newest = jobs._ids(spark, f"{sink}_complete", "upto")[-1]
+    assert spark_rows(spark.read.parquet(f"{sink}_table/upto={newest}")) == spark_rows(jobs._hourly_partials(everything))
+
+
+def test_a_stop_while_folding_keeps_the_older_version(spark):
+    sink, everything = _two_runs(spark, jobs.item_funnel_stream, WAVE_1, WAVE_2, schemas.RAW_EVENTS)
+    last = jobs._ids(spark, sink, "batch_id")[-1]
+    spark.read.parquet(f"{sink}/batch_id={last}").limit(0).write.parquet(f"{sink}_table/upto={last}")
+    want = spark_rows(funnel.pivot_counts(everything.where(F.col("itemid").isNotNull())))
+    assert spark_rows(jobs.read_item_funnel(spark, sink)) == want
+    assert spark_rows(jobs.fold_partials(spark, sink, jobs.merge_funnel_partials)) == want
 
 
 def test_property_compaction_keeps_newest_values(spark):
@@ -118,10 +135,10 @@ def test_property_compaction_keeps_newest_values(spark):
     src, sink, checkpoint = f"{root}/source", f"{root}/current", f"{root}/checkpoint"
     _write_wave(spark, src, PROPS_1, schemas.RAW_PROPERTIES, "wave1")
     jobs.current_properties_stream(_stream(spark, src, schemas.RAW_PROPERTIES), sink, checkpoint).awaitTermination()
-    jobs.compact_partials(spark, sink, jobs.merge_property_partials)
+    jobs.fold_partials(spark, sink, jobs.merge_property_partials)
     _write_wave(spark, src, PROPS_2, schemas.RAW_PROPERTIES, "wave2")
     jobs.current_properties_stream(_stream(spark, src, schemas.RAW_PROPERTIES), sink, checkpoint).awaitTermination()
-    jobs.compact_partials(spark, sink, jobs.merge_property_partials)
+    jobs.fold_partials(spark, sink, jobs.merge_property_partials)
     everything = spark.createDataFrame(PROPS_1 + PROPS_2, schemas.RAW_PROPERTIES)
     want = history.newest_values(conversions.lake_properties(everything))
     assert spark_rows(jobs.read_current_properties(spark, sink)) == spark_rows(want)
