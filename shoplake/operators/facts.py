@@ -66,15 +66,18 @@ def current_members(props: DataFrame) -> DataFrame:
     """
     rows = props.where(F.col("property").isin(CATEGORY_PROPERTY, AVAILABILITY_PROPERTY))
     newest = latest_rows(rows, ["itemid", "property"], "date")
-    value = F.struct(lenient_int("value").alias("v"))
-    per_item = newest.groupBy("itemid").agg(
+    # Equal rows are counted first, so however often a row repeats, an item's list stays short.
+    counted = newest.groupBy("itemid", "property", lenient_int("value").alias("v")).agg(F.count(F.lit(1)).alias("n"))
+    value = F.struct("v", "n")
+    per_item = counted.groupBy("itemid").agg(
         F.collect_list(F.when(F.col("property") == CATEGORY_PROPERTY, value)).alias("_cats"),
         F.collect_list(F.when(F.col("property") == AVAILABILITY_PROPERTY, value)).alias("_avail"),
     )
     return (
         per_item.select("itemid", F.explode("_cats").alias("_c"), "_avail")
-        .select("itemid", F.col("_c.v").alias("categoryid"), F.explode("_avail").alias("_a"))
-        .select("itemid", "categoryid", F.col("_a.v").alias("available"))
+        .select("itemid", "_c", F.explode("_avail").alias("_a"))
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), (F.col("_c.n") * F.col("_a.n")).cast("int"))))
+        .select("itemid", F.col("_c.v").alias("categoryid"), F.col("_a.v").alias("available"))
     )
 
 

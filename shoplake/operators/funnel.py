@@ -66,11 +66,11 @@ def conversion_rates(events: DataFrame) -> DataFrame:
 def distinct_visitors(events: DataFrame) -> DataFrame:
     """Exact distinct viewers and buyers per item.
 
-    Spark plans the two distinct counts as a grouped aggregate on (item,
-    visitor) first, which spreads a popular item over many tasks.
+    One row per (item, visitor) comes first, which spreads a popular item over
+    many tasks and leaves plain counts.
     """
     valid = events.where(F.col("itemid").isNotNull() & F.col("visitorid").isNotNull())
-    return valid.groupBy("itemid").agg(
-        F.count_distinct(F.when(F.col("event") == "view", F.col("visitorid"))).alias("viewers"),
-        F.count_distinct(F.when(F.col("event") == "transaction", F.col("visitorid"))).alias("buyers"),
+    pairs = valid.groupBy("itemid", "visitorid").agg(*label_counts())
+    return pairs.groupBy("itemid").agg(
+        F.count_if(F.col("views") > 0).alias("viewers"), F.count_if(F.col("purchased") > 0).alias("buyers")
     )

@@ -287,14 +287,22 @@ FROM shop_events GROUP BY 1, 2
 
 
 def visitor_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per visitor: counts by label, distinct items viewed, baskets, first and last activity."""
+    """Per visitor: counts by label, distinct items viewed, baskets, first and last activity.
+
+    Rows are first grouped by what is counted once: purchases by their basket,
+    all others by their item. Both distinct counts are then plain counts.
+    """
     rows = shop_events(spark, data_dir).where(F.col("visitorid").isNotNull())
-    return rows.groupBy("visitorid").agg(
-        *funnel.label_counts(),
-        F.count_distinct(F.when(_is(VIEW), F.col("itemid"))).alias("items_viewed"),
-        F.count_distinct(F.when(_is(PURCHASE), F.col("transactionid"))).alias("baskets"),
-        epoch_ms_to_timestamp(F.min("timestamp")).alias("first_seen"),
-        epoch_ms_to_timestamp(F.max("timestamp")).alias("last_seen"),
+    bought = F.coalesce(_is(PURCHASE), F.lit(False))
+    groups = rows.groupBy(
+        "visitorid", F.when(~bought, F.col("itemid")).alias("item"), F.when(bought, F.col("transactionid")).alias("basket")
+    ).agg(*funnel.label_counts(), F.min("timestamp").alias("first_ms"), F.max("timestamp").alias("last_ms"))
+    return groups.groupBy("visitorid").agg(
+        *[F.sum(c).alias(c) for c in ("views", "added_to_cart", "purchased")],
+        F.count_if((F.col("views") > 0) & F.col("item").isNotNull()).alias("items_viewed"),
+        F.count("basket").alias("baskets"),
+        epoch_ms_to_timestamp(F.min("first_ms")).alias("first_seen"),
+        epoch_ms_to_timestamp(F.max("last_ms")).alias("last_seen"),
     )
 
 

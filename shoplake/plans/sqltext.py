@@ -36,16 +36,16 @@ def lenient(v: str) -> str:
 # Lake-shaped property rows: itemid, property, value, date.
 PROPS_CTE = f"props AS (SELECT itemid, property, value, {date_of_ms('timestamp')} AS date FROM item_properties)"
 
-# Newest-date rows of one property per item, value read leniently.
-CURRENT_PROPERTY_CTE = (
-    "{name} AS (SELECT p.itemid, " + lenient("p.value") + " AS {alias} FROM props p JOIN "
-    "(SELECT itemid, max(date) AS md FROM props WHERE property = '{prop}' AND itemid IS NOT NULL "
-    "GROUP BY itemid) m ON p.itemid = m.itemid AND p.date = m.md WHERE p.property = '{prop}')"
+# Rows of one property ranked by date within their item, newest first, ties equal.
+_RANKED = (
+    "(SELECT itemid, value, rank() OVER (PARTITION BY itemid ORDER BY date DESC) AS newest FROM props "
+    "WHERE property = '{prop}' AND itemid IS NOT NULL AND date IS NOT NULL)"
 )
 
+# Newest-date rows of one property per item, value read leniently.
+CURRENT_PROPERTY_CTE = "{name} AS (SELECT itemid, " + lenient("value") + " AS {alias} FROM " + _RANKED + " WHERE newest = 1)"
+
 # One value per item: smallest lenient integer among its newest-date rows of a property.
 ITEM_VALUE_CTE = (
-    "{name} AS (SELECT p.itemid, min(" + lenient("p.value") + ") AS {alias} FROM props p JOIN "
-    "(SELECT itemid, max(date) AS md FROM props WHERE property = '{prop}' AND itemid IS NOT NULL "
-    "GROUP BY itemid) m ON p.itemid = m.itemid AND p.date = m.md WHERE p.property = '{prop}' GROUP BY p.itemid)"
+    "{name} AS (SELECT itemid, min(" + lenient("value") + ") AS {alias} FROM " + _RANKED + " WHERE newest = 1 GROUP BY itemid)"
 )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
+import random
 from collections import Counter, defaultdict
 
 import pytest
@@ -11,6 +12,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from table_helpers import duck, rows_of, sf_dir, spark_rows
+from shoplake import schemas
 from shoplake.operators.pairs import co_occurring_pairs
 from shoplake.plans import baskets, estimates, learning, quality
 
@@ -232,18 +234,41 @@ def test_similar_items_reports_exact_similarities(spark):
     assert close and len(got) >= 0.6 * len(close)
 
 
-def test_segments_recommendations_and_forecast_shapes(spark):
+def test_segments_cover_all_visitors_and_repeat(spark):
     folder = sf_dir("sf0.001")
     visitors = spark.read.parquet(f"{folder}/shop_events.parquet").where("visitorid IS NOT NULL").select("visitorid").distinct().count()
-    seg = learning.visitor_segments(spark, folder)
-    assert seg.count() == visitors
-    assert {r[0] for r in seg.select("segment").distinct().collect()} <= set(range(learning.SEGMENTS))
-    recs = learning.item_recommendations(spark, folder)
-    assert recs.groupBy("visitorid").count().where(F.col("count") > learning.RECOMMENDATIONS_PER_VISITOR).count() == 0
-    forecast = learning.daily_views_forecast(spark, folder)
-    per_item = forecast.groupBy("itemid").count().collect()
-    assert per_item and all(r["count"] == learning.FORECAST_DAYS for r in per_item)
-    assert forecast.where(F.col("views_forecast") < 0).count() == 0
+    seg = spark_rows(learning.visitor_segments(spark, folder))
+    assert len(seg) == visitors and {r[1] for r in seg} == set(range(learning.SEGMENTS))
+    assert spark_rows(learning.visitor_segments(spark, folder)) == seg
+
+
+def test_recommendations_follow_shared_taste(spark):
+    # Made-up visits: two groups of visitors, each with ten items of its own, and one item for all.
+    rng = random.Random(4)
+    rows = []
+    for visitor in range(200):
+        liked = rng.sample(range(10), 6)
+        rows += [(1000 * k, visitor, "view", 10 * (visitor % 2) + item, None) for k, item in enumerate(liked)]
+        rows.append((9000, visitor, "view", 99, None))
+    events = spark.createDataFrame([*rows, (5, None, "view", 1, None), (None, 500, None, 1, None)], schemas.RAW_EVENTS)
+    best = learning.recommend(events, 4).collect()
+    known = {(r[1], r[3]) for r in rows}
+    assert len(best) == 4 * 201
+    assert all((r["visitorid"], r["itemid"]) not in known for r in best)
+    assert all(r["itemid"] // 10 == r["visitorid"] % 2 for r in best if r["visitorid"] < 200)
+    assert learning.recommend(events.limit(0)).count() == 0
+
+
+def test_forecast_repeats_the_weekday_mean(spark, tmp_path):
+    # Made-up views: item 1 on the last four Mondays, 2 to 8 times; item 2 once, on the last day.
+    monday = 4 * 86_400_000
+    week = 7 * 86_400_000
+    rows = [(monday + w * week, 1, "view", 1, None) for w in range(1, 5) for _ in range(2 * w)]
+    rows.append((monday + 4 * week + 1, 1, "view", 2, None))
+    spark.createDataFrame(rows, schemas.RAW_EVENTS).write.parquet(f"{tmp_path}/shop_events.parquet")
+    found = spark_rows(learning.daily_views_forecast(spark, str(tmp_path)))
+    assert len(found) == 14
+    assert [r for r in found if r[2] > 0] == [(1, "1970-02-09", 5.0), (2, "1970-02-09", 0.25)]
 
 
 def test_sample_does_not_depend_on_file_splits(spark):

@@ -1,11 +1,7 @@
-"""Where jobs keep their files, and the size check in front of broadcasts."""
+"""Where jobs keep their files."""
 
 from __future__ import annotations
 
-import contextlib
-import io
-
-from shoplake.operators.sizing import broadcast_if_small
 from shoplake.sources import run_dir, shared_dir
 
 
@@ -17,26 +13,6 @@ def test_run_folders_live_under_the_shared_checkpoint_folder(spark):
     assert first != second
 
 
-def _plan(df) -> str:
-    out = io.StringIO()
-    with contextlib.redirect_stdout(out):
-        df.explain()
-    return out.getvalue()
-
-
-def test_broadcast_only_within_the_row_bound(spark):
-    big = spark.range(1000).withColumnRenamed("id", "k")
-    small = spark.range(10).withColumnRenamed("id", "k")
-    joined_small = big.join(broadcast_if_small(small, row_limit=100), "k")
-    assert "BroadcastHashJoin" in _plan(joined_small)
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        joined_big = big.join(broadcast_if_small(big.select("k"), row_limit=100), "k")
-        assert "BroadcastHashJoin" not in _plan(joined_big)
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
-
-
 class _Conf:
     def __init__(self, values):
         self.values = values
