@@ -27,7 +27,8 @@ def approx_daily_active_visitors(spark: SparkSession, data_dir: str) -> DataFram
     """Estimated distinct visitors per UTC day."""
     rows = shop_events(spark, data_dir).where(F.col("visitorid").isNotNull() & F.col("timestamp").isNotNull())
     return rows.groupBy(epoch_ms_to_date("timestamp").alias("event_date")).agg(
-        sketches.approx_distinct("visitorid").alias("visitors_est")
+        # One sketch a day costs little, so it can afford a smaller error than those per item.
+        sketches.approx_distinct("visitorid", 0.005).alias("visitors_est")
     )
 
 
