@@ -1,31 +1,26 @@
-"""Near-duplicate vectors through an approximate neighbour graph.
+"""Near-duplicate vectors: links found in cells between random hyperplanes, counted inside their groups.
 
-Neighbour lists start from vectors that stand next to each other when sorted by random hyperplane
-signatures. Rounds of descent then offer every vector its neighbours' neighbours and keep the best.
-Lists that are full of links are enlarged to everything their component holds, compared in blocks,
-so link counts are exact within a component. An audit compares a sample with all vectors; while it
-finds too many links that the graph lacks, more signatures are sorted.
+Each table of hyperplanes cuts the vectors of a label into cells, and the vectors of a cell are all
+compared, in blocks. Every link found joins two groups at once, so none is lost to closer
+neighbours. The more alike two vectors are, the likelier they share a cell. A label that fits into one cell is compared as a whole.
+Every link lies inside a group, so counting there is exact.
 """
 
 from __future__ import annotations
 
-from itertools import chain
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.llm.common import cut_lineage
-from shoplake.llm.components import connected_components
-from shoplake.llm.vectors import blocks, matrix, usable
+from shoplake.llm.components import connected_components, star_links
+from shoplake.llm.vectors import block_pairs, blocks, matrix, usable
 
-#: Sorted signatures a pass, their hyperplanes, and how many vectors ahead each one is compared with.
-TABLES, PLANES, AHEAD = 8, 48, 6
-#: Entries of a neighbour list; neighbours less alike than ``FOLLOWED`` lead to no link.
-LIST, FOLLOWED = 6, 0.6
-ROUNDS, SETTLED = 5, 0.01
-AUDITED, RECALL, PASSES = 256, 0.995, 6
+#: Vectors a cell holds on average at most, and vectors multiplied at once.
+CELL, BLOCK_ROWS = 8192, 512
+#: Tables searched together, and hyperplanes of a table at most.
+TABLES, PLANES = 4, 48
 
 
 def _points(vectors: DataFrame) -> DataFrame:
@@ -57,109 +52,79 @@ def _rows(column: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(x) for x in column.to_pylist()]
 
 
-def sorted_neighbours(points: DataFrame, first_table: int) -> DataFrame:
-    """Pairs (a, b, alike) of vectors that stand close in one of ``TABLES`` signature orders."""
+def _sized(points: DataFrame) -> DataFrame:
+    """``points`` with the number of hyperplanes a table (planes) and of tables that their label needs."""
+    planes = F.least(F.greatest(F.ceil(F.log2(F.col("count") / CELL)), F.lit(0)), F.lit(PLANES)).cast("int")
+    tables = F.when(F.col("planes") == 0, 1).otherwise(8)
+    sizes = points.groupBy("label").count().select("label", planes.alias("planes")).withColumn("tables", tables)
+    return points.join(sizes, "label").select("id", "label", "unit", "planes", "tables")
+
 
-    def signed(batches):
-        planes: dict[int, np.ndarray] = {}
+def _cells(points: DataFrame, first: int, last: int) -> DataFrame:
+    """Rows of ``points`` (with component) once for each table from ``first`` to before ``last``, with their cell."""
+
+    def filed(batches):
+        drawn: dict[tuple[int, int], np.ndarray] = {}
         for batch in batches:
+            label, planes, tables = (batch.column(k).to_numpy() for k in (1, 3, 4))
             units = _rows(batch.column(2))
-            for width in {len(u) for u in units}:
-                own = [k for k, u in enumerate(units) if len(u) == width]
-                rows = np.stack([units[k] for k in own])
-                if width not in planes:
-                    drawn = [np.random.default_rng([first_table + t, width]).normal(size=(width, PLANES)) for t in range(TABLES)]
-                    planes[width] = np.concatenate(drawn, axis=1)
-                bits = (rows @ planes[width] > 0).reshape(len(rows), TABLES, PLANES)
-                codes = bits @ (1 << np.arange(PLANES, dtype=np.int64)[::-1])
-                part = batch.take(pa.array(own))
-                for t in range(TABLES):
+            widths = np.array([len(u) for u in units])
+            for width in np.unique(widths).tolist():
+                for table in range(first, last):
+                    own = np.flatnonzero((widths == width) & (tables > table))
+                    if not len(own):
+                        continue
+                    if (table, width) not in drawn:
+                        drawn[table, width] = np.random.default_rng([table, width]).normal(size=(width, PLANES))
+                    sides = np.stack([units[k] for k in own]) @ drawn[table, width] > 0
+                    code = (sides & (np.arange(PLANES) < planes[own, None])) @ (1 << np.arange(PLANES, dtype=np.int64))
+                    part = batch.take(pa.array(own))
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array([t] * len(own), pa.int32()), part.column(1), pa.array(codes[:, t]), part.column(0), part.column(2)],
-                        ["table", "label", "code", "id", "unit"],
+                        [pa.array(np.full(len(own), table, np.int32)), pa.array(label[own]), pa.array(code), part.column(0), part.column(5), part.column(2)],
+                        ["table", "label", "code", "id", "component", "unit"],
                     )
 
-    def adjacent(batches):
-        held: list[tuple] = []
-        for batch in chain(batches, [None]):
-            held += list(zip(*(c.to_pylist() for c in batch.columns))) if batch is not None else []
-            if not held:
-                continue
-            groups = np.array([(t, label, len(unit)) for t, label, _, _, unit in held])
-            ids = np.array([h[3] for h in held], dtype=np.int64)
-            width = groups[:, 2].max() // 8
-            rows = np.zeros((len(held), width))
-            for k, h in enumerate(held):
-                rows[k, : len(h[4]) // 8] = np.frombuffer(h[4])
-            a, b, alike = [], [], []
-            for step in range(1, min(AHEAD, len(held) - 1) + 1):
-                same = np.flatnonzero((groups[step:] == groups[:-step]).all(1))
-                value = (rows[same] * rows[same + step]).sum(1)
-                near = value >= FOLLOWED
-                a.append(ids[same[near]])
-                b.append(ids[same[near] + step])
-                alike.append(value[near])
-            held = held[-AHEAD:] if batch is not None else []
-            if a:
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (a, b, alike)], ["a", "b", "alike"])
-
-    order = ["table", "label", "code", "id"]
-    filed = points.select("id", "label", "unit").mapInArrow(signed, "table int, label long, code long, id long, unit binary")
-    return filed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(adjacent, "a long, b long, alike double")
-
-
-def _best(pairs: DataFrame) -> DataFrame:
-    """Each vector's ``LIST`` most similar partners, from pairs in either direction."""
-    both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b"), "alike"))
-    order = Window.partitionBy("a").orderBy(F.desc("alike"), "b")
-    once = both.groupBy("a", "b").agg(F.max("alike").alias("alike"))
-    return once.withColumn("place", F.row_number().over(order)).where(F.col("place") <= LIST).drop("place")
-
-
-def descend(points: DataFrame, lists: DataFrame) -> DataFrame:
-    """Lists improved by neighbours' neighbours."""
-
-    def compared(batches):
-        for batch in batches:
-            left, right = _rows(batch.column(2)), _rows(batch.column(3))
-            value = np.array([x @ y for x, y in zip(left, right)], dtype=float)
-            near = value >= FOLLOWED
-            part = batch.filter(pa.array(near, pa.bool_()))
-            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), pa.array(value[near])], ["a", "b", "alike"])
-
-    step = lists.select(F.col("a").alias("b"), F.col("b").alias("c"))
-    offered = lists.select("a", "b").join(step, "b").where(F.col("a") < F.col("c")).select("a", F.col("c").alias("b")).distinct()
-    offered = offered.join(lists.select("a", "b"), ["a", "b"], "left_anti")
-    left = points.select(F.col("id").alias("a"), F.col("unit").alias("left"))
-    right = points.select(F.col("id").alias("b"), F.col("unit").alias("right"))
-    pairs = offered.join(left, "a").join(right, "b").select("a", "b", "left", "right")
-    return _best(lists.unionByName(pairs.mapInArrow(compared, "a long, b long, alike double")))
-
-
-def audit(points: DataFrame, least: float, seed: int) -> DataFrame:
-    """All links (a, b) of about ``AUDITED`` vectors, found by comparing them with every vector."""
-    share = min(1.0, AUDITED / max(points.count(), 1))
-    drawn = points.where(F.pmod(F.xxhash64("id", F.lit(seed)), F.lit(1_000_000)) < max(share, 1e-6) * 1_000_000)
-    by_label: dict[int, tuple[list, list]] = {}
-    for r in drawn.select("id", "label", "unit").collect():
-        ids, units = by_label.setdefault(r["label"], ([], []))
-        ids.append(r["id"])
-        units.append(np.frombuffer(r["unit"]))
-    sample = points.sparkSession.sparkContext.broadcast({k: (np.array(i), np.stack(u)) for k, (i, u) in by_label.items()})
+    columns = points.select("id", "label", "unit", "planes", "tables", "component")
+    return columns.mapInArrow(filed, "table int, label long, code long, id long, component long, unit binary")
+
+
+def _links(cells: DataFrame, least: float) -> DataFrame:
+    """Links (a, b) that join all vectors of one cell that are ``least`` alike, directly or through others."""
 
     def compare(batches):
         for batch in batches:
-            labels, ids, units = np.array(batch.column(1)), np.array(batch.column(0)), _rows(batch.column(2))
-            for label in np.unique(labels).tolist():
-                if label not in sample.value:
-                    continue
-                own = np.flatnonzero(labels == label)
-                names, known = sample.value[label]
-                i, j = np.nonzero(np.stack([units[k] for k in own]) @ known.T >= least)
-                a, b = names[j], ids[own[i]]
-                yield pa.RecordBatch.from_arrays([pa.array(a[a != b]), pa.array(b[a != b])], ["a", "b"])
-
-    return points.select("id", "label", "unit").mapInArrow(compare, "a long, b long")
+            for ids, rows, names, others in zip(*(c.to_pylist() for c in batch.columns)):
+                ids, names = np.frombuffer(ids, np.int64), np.frombuffer(names, np.int64)
+                alike = np.frombuffer(rows).reshape(len(ids), -1) @ np.frombuffer(others).reshape(len(names), -1).T
+                i, j = np.nonzero(alike >= least)
+                a, b = star_links(ids[i], names[j])
+                yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], ["a", "b"])
+
+    filed = cells.select(
+        F.xxhash64("table", "label", "code").alias("group"), F.col("component").cast("double").alias("key"), "id", F.lit(0.0).alias("extra"), F.col("unit").alias("vector")
+    )
+    pairs = block_pairs(cut_lineage(blocks(filed, BLOCK_ROWS)))
+    # Blocks of one and the same component have nothing left to join. Larger ids aren't exact as doubles.
+    joined = (F.col("left.low") == F.col("left.high")) & (F.col("right.low") == F.col("right.high")) & (F.col("left.low") == F.col("right.low"))
+    joined &= (F.abs("left.low") < 2**53)
+    once = pairs.where((F.col("left.ids") <= F.col("right.ids")) & ~joined)
+    return once.select("left.ids", "left.matrix", F.col("right.ids").alias("names"), F.col("right.matrix").alias("others")).mapInArrow(compare, "a long, b long")
+
+
+def linked_groups(points: DataFrame, least: float) -> DataFrame:
+    """Groups of points of one label joined by pairs at least ``least`` alike: node, component."""
+    sized = cut_lineage(_sized(points))
+    needed = sized.agg(F.max("tables")).first()[0] or 0
+    groups, first = None, 0
+    while groups is None or first < needed:
+        # The first table goes alone: the later ones compare no blocks that it has joined.
+        last = min(first + TABLES, needed) if first else 1
+        component = F.col("id") if groups is None else F.coalesce("component", "id")
+        known = sized if groups is None else sized.join(groups, sized["id"] == groups["node"], "left")
+        links = _links(_cells(known.select(*sized.columns, component.alias("component")), first, last), least)
+        groups = connected_components(links if groups is None else links.unionAll(groups))
+        first = last
+    return groups
 
 
 def _counted(points: DataFrame, groups: DataFrame, least: float) -> DataFrame:
@@ -192,27 +157,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
     """
     vectors = vectors.select("vec_id", "label", "embedding")
     points = cut_lineage(_points(vectors))
-    lists, known = None, None
-    for turn in range(PASSES):
-        pairs = sorted_neighbours(points, turn * TABLES)
-        lists = cut_lineage(_best(pairs if lists is None else pairs.unionByName(lists)))
-        for _ in range(ROUNDS):
-            before, lists = lists, cut_lineage(descend(points, lists))
-            total = lists.count()
-            if lists.join(before, ["a", "b"], "left_anti").count() <= SETTLED * total:
-                break
-        checked = cut_lineage(audit(points, least, turn))
-        known = checked if known is None else known.unionAll(checked)
-        links = lists.where(F.col("alike") >= least).select("a", "b")
-        groups = connected_components(links)
-        ends = checked.join(groups.select(F.col("node").alias("a"), F.col("component").alias("of_a")), "a", "left").join(
-            groups.select(F.col("node").alias("b"), F.col("component").alias("of_b")), "b", "left"
-        )
-        total, found = ends.agg(F.count("*"), F.count_if(F.col("of_a") == F.col("of_b"))).first()
-        if found >= RECALL * total:
-            break
-    if found < total:
-        groups = connected_components(links.unionAll(known))
+    groups = cut_lineage(linked_groups(points, least))
     counts = _counted(points, groups, least)
     told = groups.join(counts, groups["node"] == counts["id"]).select("id", "component", "n")
     # Every row finds its distinct vector again by value; links count the row's copies but not itself.

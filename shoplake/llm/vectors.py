@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Blocks of a group that are joined in one task. A larger group is split and its parts are paired.
+PART_BLOCKS = 16
 BLOCK = "group long, low double, high double, size int, ids binary, extra binary, matrix binary"
 
 
@@ -57,3 +59,16 @@ def blocks(rows: DataFrame, most: int) -> DataFrame:
 
     order = ["group", "key", "id"]
     return rows.select("group", "key", "id", "extra", "vector").repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(pack, BLOCK)
+
+
+def block_pairs(packed: DataFrame) -> DataFrame:
+    """All ordered pairs of blocks of one group, each block with itself included: left, right."""
+    large = packed.groupBy("group").count().where(F.col("count") > PART_BLOCKS)
+    parts = F.coalesce(F.ceil(F.col("count") / PART_BLOCKS), F.lit(1)).cast("int").alias("parts")
+    dealt = packed.join(large, "group", "left").select("group", parts, F.struct(*[packed[c] for c in packed.columns]).alias("block"))
+    own = F.pmod(F.xxhash64("block.ids"), F.col("parts")).cast("int")
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    # Each side is copied once for each part of the other side, so every task holds two parts.
+    left = dealt.select("group", own.alias("part"), other.alias("with"), F.col("block").alias("left"))
+    right = dealt.select("group", other.alias("part"), own.alias("with"), F.col("block").alias("right"))
+    return left.join(right, ["group", "part", "with"]).select("left", "right")

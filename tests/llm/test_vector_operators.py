@@ -45,3 +45,24 @@ def test_near_duplicate_vectors(spark):
         assert (found[k]["n_links"], found[k]["component_id"], found[k]["kept"]) == (len(links[k]), group[k], group[k] == k)
     for k in range(401, 406):
         assert (found[k]["n_links"], found[k]["component_id"], found[k]["kept"]) == (0, k, True)
+
+
+def near(rng, centres, cosine):
+    """One unit vector at the given cosine to each of ``centres`` (unit vectors)."""
+    aside = rng.normal(size=centres.shape)
+    aside -= (aside * centres).sum(1)[:, None] * centres
+    aside /= np.linalg.norm(aside, axis=1)[:, None]
+    return cosine * centres + np.sqrt(1 - cosine**2) * aside
+
+
+def test_tight_groups_keep_their_links_to_each_other(spark):
+    rng = np.random.default_rng(3)
+    first = near(rng, np.eye(64)[:40], 0.5)
+    second = near(rng, first, 0.945)
+    tight = [near(rng, centres, 0.9995) for centres in (first, second) for _ in range(12)]
+    rows = np.concatenate([*tight, rng.normal(size=(3000, 64))])
+    vectors = spark.createDataFrame([(k, 0, r.tolist()) for k, r in enumerate(rows)], "vec_id long, label int, embedding array<double>")
+    found = sorted(neighbours.near_duplicate_vectors(vectors).collect())
+    unit = rows / np.linalg.norm(rows, axis=1)[:, None]
+    assert [r["n_links"] for r in found] == ((unit @ unit.T >= 0.93).sum(1) - 1).tolist()
+    assert [r["component_id"] for r in found[:960]] == [k % 40 for k in range(960)]
