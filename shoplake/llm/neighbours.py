@@ -2,12 +2,15 @@
 
 Each table of hyperplanes cuts the vectors of a label into cells, and the vectors of a cell are all
 compared, in blocks. Every link found joins two groups at once, so none is lost to closer
-neighbours. The more alike two vectors are, the likelier they share a cell. A label that fits into one cell is compared as a whole.
+neighbours. The more alike two vectors are, the likelier they share a cell, and a label gets as
+many tables as its least alike pairs need. A label that fits into one cell is compared as a whole.
 Every link lies inside a group, so counting there is exact.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -19,6 +22,8 @@ from shoplake.llm.vectors import block_pairs, blocks, matrix, usable
 
 #: Vectors a cell holds on average at most, and vectors multiplied at once.
 CELL, BLOCK_ROWS = 8192, 512
+#: Highest chance that a pair just alike enough shares no cell of any table.
+MISSED = 1e-4
 #: Tables searched together, and hyperplanes of a table at most.
 TABLES, PLANES = 4, 48
 
@@ -52,10 +57,13 @@ def _rows(column: pa.Array) -> list[np.ndarray]:
     return [np.frombuffer(x) for x in column.to_pylist()]
 
 
-def _sized(points: DataFrame) -> DataFrame:
+def _sized(points: DataFrame, least: float) -> DataFrame:
     """``points`` with the number of hyperplanes a table (planes) and of tables that their label needs."""
+    # Two vectors at this angle are on the same side of a random hyperplane with this chance.
+    agree = 1 - math.acos(min(max(least, -1.0), 1.0)) / math.pi
     planes = F.least(F.greatest(F.ceil(F.log2(F.col("count") / CELL)), F.lit(0)), F.lit(PLANES)).cast("int")
-    tables = F.when(F.col("planes") == 0, 1).otherwise(8)
+    together = F.pow(F.lit(agree), F.col("planes"))
+    tables = F.when(together >= 1 - MISSED, 1).otherwise(F.ceil(math.log(MISSED) / F.log1p(-together))).cast("int")
     sizes = points.groupBy("label").count().select("label", planes.alias("planes")).withColumn("tables", tables)
     return points.join(sizes, "label").select("id", "label", "unit", "planes", "tables")
 
@@ -113,7 +121,7 @@ def _links(cells: DataFrame, least: float) -> DataFrame:
 
 def linked_groups(points: DataFrame, least: float) -> DataFrame:
     """Groups of points of one label joined by pairs at least ``least`` alike: node, component."""
-    sized = cut_lineage(_sized(points))
+    sized = cut_lineage(_sized(points, least))
     needed = sized.agg(F.max("tables")).first()[0] or 0
     groups, first = None, 0
     while groups is None or first < needed:

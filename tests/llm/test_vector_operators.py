@@ -66,3 +66,15 @@ def test_tight_groups_keep_their_links_to_each_other(spark):
     unit = rows / np.linalg.norm(rows, axis=1)[:, None]
     assert [r["n_links"] for r in found] == ((unit @ unit.T >= 0.93).sum(1) - 1).tolist()
     assert [r["component_id"] for r in found[:960]] == [k % 40 for k in range(960)]
+
+
+def test_few_pairs_among_many_vectors_are_found(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "CELL", 128, raising=False)
+    rng = np.random.default_rng(5)
+    rows = rng.normal(size=(6000, 64))
+    rows /= np.linalg.norm(rows, axis=1)[:, None]
+    rows[:60] = near(rng, rows[60:120], 0.931)
+    vectors = spark.createDataFrame([(k, 0, r.tolist()) for k, r in enumerate(rows)], "vec_id long, label int, embedding array<double>")
+    found = sorted(neighbours.near_duplicate_vectors(vectors).collect())
+    assert [r["component_id"] for r in found] == [k - 60 if 60 <= k < 120 else k for k in range(6000)]
+    assert [r["n_links"] for r in found] == [int(k < 120) for k in range(6000)]
