@@ -7,7 +7,7 @@ as Parquet in the shared checkpoint folder and hands the stored rows to the next
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplake.llm import language, lines, pii, queries, simhash
@@ -39,12 +39,16 @@ def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group, and one row of it."""
-    groups = simhash.near_duplicates(docs, shingle_words=4, max_bits=4)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("kept_id"))
-    rows = docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
-    repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy("doc_id"))
-    return rows.select(F.struct(*docs.columns).alias("row"), repeat.alias("repeat")).where("repeat = 1").select("row.*")
+    """Keep one document of each near-duplicate group: that with the smallest id, if any has one.
+
+    Ids may be missing or shared by different texts, so a digest of the text tells documents apart.
+    """
+    digest = F.unhex(F.md5(F.coalesce("text", F.lit("")).cast("binary")))
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("id"), digest.alias("digest"))
+    groups = simhash.near_duplicates(docs.select(key.alias("doc_id"), "text"), shingle_words=4, max_bits=4)
+    kept = groups.select(F.col("component_id").alias("key")).distinct()
+    rows = docs.select(key.alias("key"), F.struct(*docs.columns).alias("row")).dropDuplicates(["key"])
+    return rows.join(kept, "key", "left_semi").select("row.*")
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ import tiktoken
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from shoplake.llm import bytepairs, language, lines, packing, pii, quality, queries, simhash, toxicity
 
 SCHEMA = "doc_id long, text string, lang string, score string, key string"
@@ -86,6 +87,17 @@ def test_fingerprint_groups(spark, odd):
     assert simhash.near_duplicates(odd.limit(0)).count() == 0
 
 
+def test_one_document_of_each_group_stays(spark):
+    # Made-up documents without an id, and different ones under the same id.
+    text = {k: " ".join(f"{k}{n * n % 97}" for n in range(300)) for k in "abcde"}
+    rows = [(None, text["a"]), (None, text["a"]), (None, text["b"]), (7, text["c"]), (7, text["d"]), (7, text["d"]), (9, text["c"]), (None, text["e"]), (8, text["e"])]
+    docs = spark.createDataFrame([(k, t, len(t)) for k, t in rows], "doc_id long, text string, n_chars long")
+    left = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert left.columns == docs.columns
+    want = [(None, "a"), (None, "b"), (7, "c"), (7, "d"), (8, "e")]
+    assert sorted((r["text"][0], r["doc_id"]) for r in left.collect()) == [(k, n) for n, k in want]
+
+
 def test_large_files_of_fingerprints_are_split(spark, monkeypatch):
     monkeypatch.setattr(simhash, "PART_ROWS", 4)
     prints = spark.createDataFrame([(1 << a | 1 << b,) for a in range(8) for b in range(a)], "fingerprint long")
