@@ -2,7 +2,7 @@
 
 Patterns propose spans of each kind. A check confirms them: octets of addresses, the Luhn sum of
 card numbers, the number of digits of phone numbers, the modulo-97 remainder of bank accounts.
-Every span gets a score from its check and from telling words just before it. Kinds whose pattern
+Every span gets a score from its check and from telling words just before or after it. Kinds whose pattern
 alone says little (national ids, phone numbers without a country code) are only reported when
 such a word stands near them. Everything runs as SQL expressions.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from shoplake.llm.common import carried
 
-#: Code points before a span that are searched for context words.
+#: Code points before a span, and after it, that are searched for context words.
 CONTEXT_LENGTH = 40
 LEAST_SCORE = 0.5
 
@@ -123,9 +123,10 @@ def _spans(text: Column, rank: int, kind: Kind) -> Column:
         ),
         lambda done: done["spans"],
     )
-    told = lambda s: F.substring(text, F.greatest(s["start"] - CONTEXT_LENGTH, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT_LENGTH))).rlike(
-        rf"(?i)\b(?:{kind.context})"
-    )
+    words = rf"(?i)\b(?:{kind.context})"
+    before = lambda s: F.substring(text, F.greatest(s["start"] - CONTEXT_LENGTH, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT_LENGTH)))
+    after = lambda s: F.substring(text, s["end"] + 1, F.lit(CONTEXT_LENGTH))
+    told = lambda s: before(s).rlike(words) | after(s).rlike(words)
     scored = F.transform(
         F.filter(placed, lambda s: kind.confirmed(s["found"])),
         lambda s: F.struct(

@@ -128,6 +128,13 @@ def test_personal_data_spans(spark):
     assert clean == "to [EMAIL] or [IP]!"
 
 
+def test_context_words_may_follow_personal_data(spark):
+    # Made-up numbers.
+    texts = ["123-45-6789 (SSN)", "(202) 555-0143 is my phone", "123-45-6789 " + "-" * 50 + " SSN"]
+    found = pii.find_personal_data(table(spark, texts)).orderBy("doc_id").collect()
+    assert [[(s["kind"], s["start"], s["end"]) for s in r["spans"]] for r in found] == [[("national_id", 0, 11)], [("local_phone", 0, 14)], []]
+
+
 def test_packing_keeps_every_token(spark, odd):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     pieces = packing.pack(packing.token_pieces(odd, ranks, length=64), length=64).toPandas()
