@@ -259,6 +259,20 @@ def test_recommendations_follow_shared_taste(spark):
     assert learning.recommend(events.limit(0)).count() == 0
 
 
+def test_recommendations_weigh_every_partner_and_fill_every_list(spark):
+    # Made-up visits: three items with 50 close partners each, and item 999, which is a weaker partner of all three.
+    pairs = [(hub, 100 * hub + n) for hub in (1, 2, 3) for n in range(50) for _ in range(3)] + [(hub, 999) for hub in (1, 2, 3)] * 2
+    rows = [(1000, visitor, "view", item, None) for visitor, pair in enumerate(pairs) for item in pair]
+    rows += [(1000, 5000, "view", hub, None) for hub in (1, 2, 3)]
+    # One visitor knows all items but two.
+    items = sorted({r[3] for r in rows})
+    rows += [(1000, 6000, "view", item, None) for item in items if item not in (120, 340)]
+    events = spark.createDataFrame(rows, schemas.RAW_EVENTS)
+    best = {(r["visitorid"], r["rank"]): r["itemid"] for r in learning.recommend(events, 2).where("visitorid >= 5000").collect()}
+    assert best[5000, 1] == 999
+    assert {best[6000, 1], best[6000, 2]} == {120, 340}
+
+
 def test_forecast_repeats_the_weekday_mean(spark, tmp_path):
     # Made-up views: item 1 on the last four Mondays, 2 to 8 times; item 2 once, on the last day.
     monday = 4 * 86_400_000
