@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoplake.llm import bytepairs, language, lines, neighbours, packing, pii, quality, simhash, topk, toxicity, vectors
+from shoplake.llm import bytepairs, language, lines, neighbours, packing, pii, quality, sentencepieces, simhash, topk, toxicity, vectors
 from shoplake.llm.common import id_remainder
 from shoplake.sources.tables import read_table
 
@@ -80,6 +80,16 @@ def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def piece_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """SentencePiece ids of every document, begin and end included, and their decoded text, as digests."""
+    with open(_tokenizer("piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    encoded = sentencepieces.encode_pieces(read_table(spark, sf_dir, "documents"), model)
+    decoded = sentencepieces.decode_pieces(spark, F.col("ids"), model)
+    count = F.expr("octet_length(ids) div 4").alias("n_tokens")
+    return encoded.select("doc_id", count, F.sha2("ids", 256).alias("ids_sha256"), F.sha2(decoded, 256).alias("decoded_sha256"))
+
+
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The five rows with the highest integer inner product for every fiftieth embedding."""
     table = read_table(spark, sf_dir, "embeddings").where(vectors.usable(F.col("embedding")))
