@@ -135,3 +135,18 @@ def validity_intervals(states: DataFrame, key: str, state_col: str) -> DataFrame
     w2 = Window.partitionBy(key).orderBy("valid_from")
     return starts.withColumn("valid_to", F.lead("valid_from").over(w2))
 
+
+def overlaps(left: DataFrame, right: DataFrame, key: str, end) -> DataFrame:
+    """Spans over which an interval of ``left`` and one of ``right`` hold for the same key.
+
+    Both have valid_from and valid_to (exclusive); an open interval lasts until ``end`` (exclusive).
+    Returns the key, both sides' other columns, valid_from and valid_to. A key has at most one
+    interval a day on each side, so no key's share of the join outgrows the calendar.
+    """
+    until = F.lit(end).cast("date")
+    closed = [side.withColumn("valid_to", F.coalesce("valid_to", until)) for side in (left, right)]
+    other = closed[1].withColumnsRenamed({"valid_from": "_from", "valid_to": "_to"})
+    both = closed[0].join(other, key).withColumns(
+        {"valid_from": F.greatest("valid_from", "_from"), "valid_to": F.least("valid_to", "_to")}
+    )
+    return both.where(F.col("valid_from") < F.col("valid_to")).drop("_from", "_to")

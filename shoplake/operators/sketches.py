@@ -11,6 +11,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
+
+from shoplake.functions import epoch_ms_to_date
+from shoplake.sources.lake import overwrite_partitions
+from shoplake.sources.workspace import stored
 
 # Relative standard deviation of the distinct-count sketches. Errors beyond
 # three to five standard deviations are vanishingly rare, which keeps every
@@ -52,3 +57,36 @@ def stratified_sample(df: DataFrame, col: str, fractions: Mapping[str, float], s
     for label, f in fractions.items():
         fraction = F.when(F.col(col) == F.lit(label), F.lit(float(f))).otherwise(fraction)
     return df.where(draw < fraction)
+
+
+# Registers of a stored distinct-count sketch, as a power of two: 32 KB a sketch, with a relative error of about 0.6%.
+STORED_SKETCH_BITS = 15
+
+
+def update_daily_visitors(events: DataFrame, path: str) -> None:
+    """Add the visitors of raw ``events`` to the table at ``path`` that keeps one sketch per UTC day.
+
+    Only days with new rows are read and replaced. A sketch takes a visitor once however often they
+    come, so adding the same events again changes nothing.
+    """
+    rows = events.where(F.col("visitorid").isNotNull() & F.col("timestamp").isNotNull())
+    new = rows.groupBy(epoch_ms_to_date("timestamp").alias("event_date")).agg(
+        F.hll_sketch_agg("visitorid", STORED_SKETCH_BITS).alias("visitors")
+    )
+    try:
+        known = events.sparkSession.read.parquet(path).select("event_date", "visitors")
+    except AnalysisException:  # the first delivery
+        known = new.limit(0)
+    new = stored(new)
+    both = new.unionByName(known.join(new.select("event_date"), "event_date", "left_semi"))
+    merged = both.groupBy("event_date").agg(F.hll_union_agg("visitors").alias("visitors"))
+    # Stored before it is written, as the table itself is read here.
+    overwrite_partitions(stored(merged), path, "event_date")
+
+
+def trailing_visitors(daily: DataFrame, days: int) -> DataFrame:
+    """Estimated distinct visitors of each day of ``daily`` and the ``days - 1`` dates before it: event_date, visitors_est."""
+    later = F.explode(F.sequence(F.lit(0), F.lit(days - 1)))
+    spread = daily.select("event_date", "visitors", later.alias("_later")).select(F.date_add("event_date", F.col("_later")).alias("event_date"), "visitors")
+    reached = spread.join(daily.select("event_date"), "event_date", "left_semi")
+    return reached.groupBy("event_date").agg(F.hll_sketch_estimate(F.hll_union_agg("visitors")).alias("visitors_est"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shoplake.functions import epoch_ms_to_date
 from shoplake.operators import sketches
-from shoplake.sources import item_properties, shop_events
+from shoplake.sources import item_properties, read_lake, run_dir, shop_events
 
 VIEW_QUANTILES = (0.5, 0.9, 0.99, 0.999)
 HEAVY_HITTER_SHARE = 0.01
@@ -71,3 +71,10 @@ def stratified_event_sample(spark: SparkSession, data_dir: str, seed: int = SAMP
     """Events sampled per exact label: views 1%, cart additions 10%, every purchase."""
     rows = sketches.stratified_sample(shop_events(spark, data_dir), "event", SAMPLE_FRACTIONS, seed)
     return rows.select("timestamp", "visitorid", "event", "itemid", "transactionid")
+
+
+def rolling_monthly_visitors(spark: SparkSession, data_dir: str, days: int = 28) -> DataFrame:
+    """Estimated distinct visitors of each UTC day and the 27 days before it, from stored daily sketches."""
+    path = f"{run_dir(spark, 'daily-visitors')}/sketches"
+    sketches.update_daily_visitors(shop_events(spark, data_dir), path)
+    return sketches.trailing_visitors(read_lake(spark, path), days)

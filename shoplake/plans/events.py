@@ -496,3 +496,34 @@ def events_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 EVENTS_DEDUP_SQL = """
 SELECT timestamp, visitorid, event, itemid, transactionid, count(*) AS copies FROM shop_events GROUP BY ALL
 """
+
+
+def time_to_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of viewers who have not bought yet, by whole days since their first view.
+
+    Viewers whose log ends without a purchase count as at risk up to their last day, not as lost.
+    """
+    rows = shop_events(spark, data_dir).where(F.col("visitorid").isNotNull() & F.col("timestamp").isNotNull())
+    newest = rows.agg(F.max("timestamp")).first()[0]
+    starts = rows.where(F.col("event") == "view").groupBy("visitorid").agg(F.min("timestamp").alias("start"))
+    buys = rows.where(F.col("event") == "transaction").select("visitorid", "timestamp").join(starts, "visitorid")
+    first_buy = buys.where(F.col("timestamp") >= F.col("start")).groupBy("visitorid").agg(F.min("timestamp").alias("buy"))
+    stop = F.coalesce("buy", F.lit(newest).cast("long"))
+    day = F.call_function("div", stop - F.col("start"), F.lit(24 * 60 * 60 * 1000))
+    days = starts.join(first_buy, "visitorid", "left").groupBy(day.alias("day")).agg(
+        F.count(F.lit(1)).alias("_stopped"), F.count("buy").alias("bought")
+    )
+    # These windows run over one row per day of the log.
+    at_risk = F.sum("_stopped").over(Window.orderBy(F.desc("day")))
+    left = F.product(1 - F.col("bought") / F.col("at_risk")).over(Window.orderBy("day"))
+    return days.withColumn("at_risk", at_risk).select("day", "at_risk", "bought", left.alias("not_bought_share"))
+
+
+TIME_TO_PURCHASE_CURVE_SQL = """
+WITH r AS (SELECT * FROM shop_events WHERE visitorid IS NOT NULL AND timestamp IS NOT NULL),
+s AS (SELECT visitorid, min(timestamp) AS t0 FROM r WHERE event = 'view' GROUP BY 1),
+b AS (SELECT s.visitorid, t0, (SELECT min(timestamp) FROM r WHERE r.visitorid = s.visitorid AND event = 'transaction' AND timestamp >= t0) AS buy FROM s),
+d AS (SELECT (coalesce(buy, (SELECT max(timestamp) FROM r)) - t0) // 86400000 AS day, count(*) AS n, count(buy) AS bought FROM b GROUP BY 1),
+k AS (SELECT day, CAST((SELECT sum(n) FROM d e WHERE e.day >= d.day) AS BIGINT) AS at_risk, bought FROM d)
+SELECT day, at_risk, bought, (SELECT product(1 - e.bought / e.at_risk) FROM k e WHERE e.day <= k.day) AS not_bought_share FROM k
+"""

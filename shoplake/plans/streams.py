@@ -103,3 +103,21 @@ def streaming_current_properties(spark: SparkSession, data_dir: str) -> DataFram
 
 
 STREAMING_CURRENT_PROPERTIES_SQL = CURRENT_PROPERTIES_SQL
+
+
+def streaming_abandoned_carts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cart additions that no purchase of the item followed within a day, found while events stream in."""
+    root = run_dir(spark, "stream-carts")
+    jobs.abandoned_carts_stream(_events(spark, data_dir), f"{root}/carts", f"{root}/checkpoint").awaitTermination()
+    write_lake(jobs.abandoned_carts(jobs.fold_partials(spark, f"{root}/carts", jobs.merge_cart_partials)), f"{root}/abandoned")
+    return read_lake(spark, f"{root}/abandoned")
+
+
+STREAMING_ABANDONED_CARTS_SQL = """
+WITH r AS (SELECT DISTINCT visitorid, itemid, timestamp AS ts, event FROM shop_events
+  WHERE visitorid IS NOT NULL AND itemid IS NOT NULL AND timestamp IS NOT NULL)
+SELECT visitorid, itemid, ts AS carted_at FROM r c
+WHERE event = 'addtocart' AND ts + 86400000 < (SELECT max(ts) FROM r)
+  AND NOT EXISTS (SELECT 1 FROM r b WHERE b.event = 'transaction' AND b.visitorid = c.visitorid AND b.itemid = c.itemid
+    AND b.ts BETWEEN c.ts AND c.ts + 86400000)
+"""

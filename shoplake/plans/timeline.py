@@ -197,3 +197,31 @@ def events_by_day_write(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 EVENTS_BY_DAY_WRITE_SQL = f"SELECT {date_of_ms('timestamp')} AS event_date, count(*) AS rows FROM shop_events GROUP BY 1"
+
+
+def category_stock_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category, the days its items spent in it and how many of those they were available."""
+    props = lake_properties(item_properties(spark, data_dir))
+    newest = props.agg(F.date_add(F.max("date"), 1)).first()[0]
+    placed, stocked = (
+        history.validity_intervals(history.daily_states(props, name, name), "itemid", name) for name in ("categoryid", "available")
+    )
+    days = F.datediff("valid_to", "valid_from")
+    # First per item, so that an item which comes back to a category counts once.
+    per_item = history.overlaps(placed, stocked, "itemid", newest).groupBy("categoryid", "itemid").agg(
+        F.sum(days).alias("item_days"), F.sum(F.when(F.col("available") == 1, days).otherwise(0)).alias("available_days")
+    )
+    return per_item.groupBy("categoryid").agg(
+        F.count(F.lit(1)).alias("items"), F.sum("item_days").alias("item_days"), F.sum("available_days").alias("available_days")
+    )
+
+
+CATEGORY_STOCK_DAYS_SQL = f"""
+WITH c AS ({_intervals_sql("categoryid", "categoryid")}), a AS ({_intervals_sql("available", "available")}),
+days AS (SELECT CAST(unnest(generate_series(min(d), max(d), INTERVAL 1 DAY)) AS DATE) AS day
+  FROM (SELECT {date_of_ms('timestamp')} AS d FROM item_properties)),
+cd AS (SELECT itemid, categoryid, day FROM c JOIN days ON day >= valid_from AND (valid_to IS NULL OR day < valid_to)),
+ad AS (SELECT itemid, available, day FROM a JOIN days ON day >= valid_from AND (valid_to IS NULL OR day < valid_to))
+SELECT cd.categoryid, count(DISTINCT cd.itemid) AS items, count(*) AS item_days, count(*) FILTER (WHERE ad.available = 1) AS available_days
+FROM cd JOIN ad ON cd.itemid = ad.itemid AND cd.day = ad.day GROUP BY 1
+"""

@@ -207,5 +207,56 @@ def read_current_properties(spark: SparkSession, sink: str) -> DataFrame:
     return merge_property_partials(read_partials(spark, sink))
 
 
+
+DAY_MS = 24 * 60 * 60 * 1000
+
+
+def _cart_partials(batch: DataFrame) -> DataFrame:
+    """Cart additions, first and last purchase of each pair and day, and the newest time of all rows.
+
+    All share the columns visitorid, itemid, day, carted_at, first_ms and last_ms. An addition has
+    only its own time; the newest time stands in a row without a visitor.
+    """
+    ts = F.col("timestamp")
+    rows = batch.where(F.col("visitorid").isNotNull() & F.col("itemid").isNotNull() & ts.isNotNull())
+    carted = F.when(F.col("event") == "addtocart", ts)
+    kept = rows.where(F.col("event").isin("addtocart", "transaction")).select(
+        "visitorid", "itemid", F.call_function("div", ts - F.pmod(ts, F.lit(DAY_MS)), F.lit(DAY_MS)).alias("day"), carted.alias("carted_at"), ts.alias("first_ms"), ts.alias("last_ms")
+    )
+    newest = rows.agg(F.max("timestamp").alias("last_ms")).select(
+        *[F.lit(None).cast(kept.schema[c].dataType).alias(c) for c in ("visitorid", "itemid", "day", "carted_at", "first_ms")], "last_ms"
+    )
+    return merge_cart_partials(kept.unionByName(newest))
+
+
+def merge_cart_partials(parts: DataFrame) -> DataFrame:
+    """One row per cart addition, per pair and day with purchases, and for the newest time."""
+    return parts.groupBy("visitorid", "itemid", "day", "carted_at").agg(F.min("first_ms").alias("first_ms"), F.max("last_ms").alias("last_ms"))
+
+
+def abandoned_carts_stream(events: DataFrame, sink: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
+    """Keep what :func:`abandoned_carts` needs while events stream in.
+
+    Late rows join the state like any other, so a late purchase still clears its cart addition.
+    """
+    return _run(events.writeStream.foreachBatch(_keyed_sink(sink, _cart_partials, merge_cart_partials)), checkpoint, available_now)
+
+
+def abandoned_carts(state: DataFrame) -> DataFrame:
+    """Cart additions whose day has passed without a purchase: visitorid, itemid, carted_at.
+
+    The purchases within a day of an addition lie on its own calendar day or the next. On its own day
+    the last purchase tells whether one followed, on the next day the first one does.
+    """
+    newest = state.where(F.col("visitorid").isNull()).agg(F.max("last_ms")).first()[0]
+    carts = state.where(F.col("carted_at") + DAY_MS < F.lit(newest).cast("long")).select("visitorid", "itemid", "day", "carted_at")
+    bought = state.where(F.col("carted_at").isNull() & F.col("visitorid").isNotNull())
+    same = bought.select("visitorid", "itemid", "day", F.col("last_ms").alias("last_today"))
+    after = bought.select("visitorid", "itemid", (F.col("day") - 1).alias("day"), F.col("first_ms").alias("first_tomorrow"))
+    cleared = (F.col("last_today") >= F.col("carted_at")) | (F.col("first_tomorrow") <= F.col("carted_at") + DAY_MS)
+    key = ["visitorid", "itemid", "day"]
+    return carts.join(same, key, "left").join(after, key, "left").where(~F.coalesce(cleared, F.lit(False))).select("visitorid", "itemid", "carted_at")
+
+
 RAW_EVENTS = schemas.RAW_EVENTS
 RAW_PROPERTIES = schemas.RAW_PROPERTIES

@@ -159,3 +159,23 @@ def test_streams_read_tables_of_several_files(spark, tmp_path, query):
     for name in ("shop_events", "item_properties"):
         spark.read.parquet(f"{sf_dir('sf0.001')}/{name}.parquet").repartition(3).write.parquet(f"{tmp_path}/{name}.parquet")
     assert spark_rows(query(spark, str(tmp_path))) == spark_rows(query(spark, sf_dir("sf0.001")))
+
+
+def test_abandoned_carts_survive_restarts_and_late_rows(spark):
+    day = 24 * H
+    # Made-up cart additions: bought in time, bought late, never bought, repeated, and still open.
+    first = [
+        (1 * H, 1, "addtocart", 10, None),
+        (1 * H, 1, "addtocart", 10, None),
+        (2 * H, 1, "addtocart", 11, None),
+        (2 * H + day, 1, "transaction", 11, 1),
+        (3 * H, 2, "addtocart", 10, None),
+        (3 * H + day + 1, 2, "transaction", 10, 2),
+        (4 * H, 3, "addtocart", 12, None),
+    ]
+    # The purchase that clears visitor 3's cart and another old addition arrive last.
+    second = [(20 * H, 3, "transaction", 12, 3), (5 * H, 4, "addtocart", 13, None), (50 * H, 5, "addtocart", 10, None), (51 * H, None, "view", 10, None), (60 * H, 6, "click", 9, None)]
+    sink, _ = _two_runs(spark, jobs.abandoned_carts_stream, first, second, schemas.RAW_EVENTS)
+    want = [(1, 10, 1 * H), (2, 10, 3 * H), (4, 13, 5 * H)]
+    assert spark_rows(jobs.abandoned_carts(jobs.merge_cart_partials(jobs.read_partials(spark, sink)))) == want
+    assert spark_rows(jobs.abandoned_carts(jobs.fold_partials(spark, sink, jobs.merge_cart_partials))) == want
