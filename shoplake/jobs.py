@@ -53,6 +53,12 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("--connector", help="send the tables through this Spark data source instead of the catalog")
     job.add_argument("--option", type=_pair, action="append", default=[], metavar="KEY=VALUE", help="connector option")
     job.add_argument("--table-option", default="table", help="connector option that names the table")
+    job = jobs.add_parser("erase-visitors", help="remove all events of listed visitors from lake and warehouse")
+    job.add_argument("--lake", required=True, help="folder that holds cats, events, props and items")
+    job.add_argument("--visitors", required=True, help="headered CSV file or folder whose first column is the visitor id")
+    job.add_argument("--database", default=lake_jobs.DEFAULT_DATABASE)
+    job.add_argument("--table", type=_pair, action="append", default=[], metavar="LAKE=NAME", help="rename a table")
+    job.add_argument("--warehouse", help="folder of the catalog tables")
     return parser
 
 
@@ -67,6 +73,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     lake = lake_jobs.LakePaths(args.lake)
     if args.job == "item-facts":
         lake_jobs.item_facts_job(spark, lake, args.files)
+    elif args.job == "erase-visitors":
+        visitors = read_csv_feed(spark, args.visitors, schemas.VISITOR_LIST)
+        lake_jobs.erase_visitors_job(spark, lake, visitors, args.database, dict(args.table), args.warehouse)
     elif args.connector:
         lake_jobs.publish_external_job(
             spark, lake, args.connector, dict(args.option), args.table_option, f"{args.database}.{{table}}", dict(args.table)

@@ -74,8 +74,21 @@ def ingest_categories_job(raw: DataFrame, output: str, files: int | None = CATEG
     write_lake(conversions.lake_categories(raw), output, files)
 
 
+def _erasure_stopped(spark: SparkSession, events: str) -> bool:
+    """Whether an erasure on the lake table ``events`` stopped after it had copied the events to keep."""
+    try:
+        return not read_lake(spark, f"{events}-kept-note").isEmpty()
+    except AnalysisException:  # no erasure has run on this lake yet
+        return False
+
+
 def ingest_events_job(raw: DataFrame, output: str, files: int | None = EVENT_FILES) -> None:
-    """Type the event feed, convert its time to a timestamp in place, store it at ``output``."""
+    """Type the event feed, convert its time to a timestamp in place, store it at ``output``.
+
+    The copy that a stopped erasure left is older than these events, so it is given up first.
+    """
+    if _erasure_stopped(raw.sparkSession, output):
+        raw.sparkSession.range(0).write.mode("overwrite").parquet(f"{output}-kept-note")
     write_lake(conversions.lake_events(raw), output, files)
 
 
@@ -174,17 +187,13 @@ def erase_visitors_job(
 
     The remaining events are first written beside the lake table and then
     replace it. A one-row note marks that copy as complete, so a rerun after a
-    stop in the middle of the replacement goes on from the copy; both are
-    emptied once it is done. Then the fact table is rebuilt and the warehouse
+    stop in the middle of the replacement goes on from the copy, unless newer
+    events were ingested in between. Both are emptied once it is done. Then the fact table is rebuilt and the warehouse
     tables of events and items are replaced.
     """
-    copy, note = f"{lake.root}/events-kept", f"{lake.root}/events-kept-note"
-    try:
-        interrupted = not read_lake(spark, note).isEmpty()
-    except AnalysisException:  # no erasure has run on this lake yet
-        interrupted = False
+    copy, note = f"{lake.events}-kept", f"{lake.events}-kept-note"
     listed = visitors.select("visitorid").where(F.col("visitorid").isNotNull()).distinct()
-    if not interrupted:
+    if not _erasure_stopped(spark, lake.events):
         read_lake(spark, lake.events).join(listed, "visitorid", "left_anti").select(
             schemas.LAKE_EVENTS.fieldNames()
         ).write.mode("overwrite").parquet(copy)

@@ -74,3 +74,6 @@ FUNNEL_EVENTS = {"view": "views", "addtocart": "added_to_cart", "transaction": "
 # Property names that the fact table reads.
 CATEGORY_PROPERTY = "categoryid"
 AVAILABILITY_PROPERTY = "available"
+
+# Headered list of visitors whose events are to be erased.
+VISITOR_LIST = T.StructType([T.StructField("visitorid", T.IntegerType())])

@@ -231,7 +231,7 @@ def test_similar_items_reports_exact_similarities(spark):
         for a, b in itertools.combinations(sorted(viewers), 2)
         if len(viewers[a] & viewers[b]) >= learning.SIMILARITY_THRESHOLD * len(viewers[a] | viewers[b])
     }
-    assert close and len(got) >= 0.6 * len(close)
+    assert close and len(got) >= 0.9 * len(close)
 
 
 def test_segments_cover_all_visitors_and_repeat(spark):

@@ -2,9 +2,17 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import subprocess
+from pathlib import Path
+
+import pyarrow.parquet as pq
+import pyspark
 import pytest
 from pyspark.errors import PySparkException
 
+import shoplake
 from shoplake import jobs, schemas
 from shoplake.operators import conversions, facts, profiles, snapshots
 from shoplake.plans import lake_jobs
@@ -129,6 +137,37 @@ def test_erasure_and_its_rerun_after_a_stop(spark, tmp_path, monkeypatch):
     assert read_lake(spark, f"{lake.root}/events-kept").isEmpty()
 
 
+def test_events_ingested_after_a_stopped_erasure_stay(spark, tmp_path, monkeypatch):
+    lake = _lake(spark, tmp_path / "lake")
+    gone = spark.createDataFrame([(2,)], "visitorid int")
+
+    def stop(df, path, files=None):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(lake_jobs, "write_lake", stop)
+        with pytest.raises(RuntimeError):
+            lake_jobs.erase_visitors_job(spark, lake, gone, "erasure_rerun")
+    newer = spark.createDataFrame([*EVENTS, (3 * D, 1, "view", 2, None), (3 * D, 2, "view", 2, None), (4 * D, 8, "view", 1, None)], schemas.RAW_EVENTS)
+    lake_jobs.ingest_events_job(newer, lake.events)
+    lake_jobs.erase_visitors_job(spark, lake, gone, "erasure_rerun")
+    want = spark_rows(conversions.lake_events(newer.where("visitorid is null or visitorid <> 2")))
+    assert spark_rows(read_lake(spark, lake.events)) == want
+    assert spark_rows(spark.table("erasure_rerun.events")) == want
+
+
+def test_a_job_submitted_from_another_folder(tmp_path):
+    package = Path(shoplake.__file__).parent
+    archive = shutil.make_archive(str(tmp_path / "shoplake"), "zip", package.parent, package.name)
+    (tmp_path / "events").mkdir()
+    (tmp_path / "events" / "1.csv").write_text("timestamp,visitorid,event,itemid,transactionid\n5000,1,view,7,\n")
+    submit = [str(Path(pyspark.__file__).parent / "bin" / "spark-submit"), "--master", "local[1]", "--conf", "spark.ui.enabled=false"]
+    job = ["--py-files", archive, str(package / "jobs.py"), "ingest-events", "--source", "events", "--output", "lake/events", "--files", "1"]
+    subprocess.run([*submit, *job], cwd=tmp_path, check=True, env={**os.environ, "PYTHONPATH": ""}, timeout=300)
+    stored = pq.read_table(tmp_path / "lake" / "events").to_pylist()
+    assert [(r["visitorid"], r["event"], r["itemid"]) for r in stored] == [(1, "view", 7)]
+
+
 def test_jobs_from_the_command_line(spark, tmp_path):
     frames = dict(zip(("cats", "events", "props"), _frames(spark)))
     for name, frame in frames.items():
@@ -144,6 +183,9 @@ def test_jobs_from_the_command_line(spark, tmp_path):
         frames["cats"], conversions.lake_events(frames["events"]), conversions.lake_properties(frames["props"])
     )
     assert spark_rows(spark.table("cli_test.facts")) == spark_rows(want)
+    (tmp_path / "gone.csv").write_text("visitorid\n2\n")
+    jobs.main(["erase-visitors", "--lake", lake, "--visitors", f"{tmp_path}/gone.csv", "--database", "cli_test", "--table", "items=facts"])
+    assert spark.table("cli_test.events").where("visitorid = 2").isEmpty() and not spark.table("cli_test.events").isEmpty()
 
 
 def test_external_summary_counts_rows_and_nulls(spark):
