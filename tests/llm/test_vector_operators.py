@@ -68,8 +68,7 @@ def test_tight_groups_keep_their_links_to_each_other(spark):
     assert [r["component_id"] for r in found[:960]] == [k % 40 for k in range(960)]
 
 
-def test_few_pairs_among_many_vectors_are_found(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "CELL", 128, raising=False)
+def test_few_pairs_among_many_vectors_are_found(spark):
     rng = np.random.default_rng(5)
     rows = rng.normal(size=(6000, 64))
     rows /= np.linalg.norm(rows, axis=1)[:, None]
@@ -78,3 +77,21 @@ def test_few_pairs_among_many_vectors_are_found(spark, monkeypatch):
     found = sorted(neighbours.near_duplicate_vectors(vectors).collect())
     assert [r["component_id"] for r in found] == [k - 60 if 60 <= k < 120 else k for k in range(6000)]
     assert [r["n_links"] for r in found] == [int(k < 120) for k in range(6000)]
+
+
+def test_descent_finds_more_than_the_first_lists(spark):
+    rng = np.random.default_rng(6)
+    rows = rng.normal(size=(8000, 32))
+    rows /= np.linalg.norm(rows, axis=1)[:, None]
+    rows[:500] = near(rng, rows[500:1000], 0.95)
+    vectors = spark.createDataFrame([(k, 0, r.tolist()) for k, r in enumerate(rows)], "vec_id long, label int, embedding array<double>")
+    points = neighbours.cut_lineage(neighbours._points(vectors))
+    nodes = neighbours.cut_lineage(neighbours._signed(points))
+    lists = neighbours.cut_lineage(neighbours._closest(neighbours.first_lists(nodes, 0)))
+    pairs = F.col("id") + 500 == F.col("other_id")
+    first = lists.where(pairs).count()
+    for _ in range(3):
+        lists = neighbours.cut_lineage(neighbours.descend(lists))
+    assert 100 < first < lists.where(pairs).count()
+    missed, recall = neighbours.missed_links(points, nodes, 0.93, 0)
+    assert recall == 0 and missed.where(F.abs(F.col("a") - F.col("b")) == 500).count() == missed.count() > 0
