@@ -310,14 +310,14 @@ def encode_pieces(docs: DataFrame, model: bytes) -> DataFrame:
 
 def decode_pieces(spark: SparkSession, ids: Column, model: bytes) -> Column:
     """The text that a column of ids (as ``encode_pieces`` gives them) stands for; NULL stays NULL."""
-    shared = spark.sparkContext.broadcast(model)
+    pieces = Pieces(model)
+    opening = {i for i, n in enumerate(pieces.names) if n.startswith(MARK) and pieces.prefixed}
+    silent = {i for i, s in enumerate(pieces.surfaces) if not s}
+    shared = spark.sparkContext.broadcast((pieces.surfaces, opening, silent))
 
     @F.arrow_udf("string")
     def decode(parts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces = Pieces(shared.value)
-        surface = pieces.surfaces.__getitem__
-        opening = {i for i, n in enumerate(pieces.names) if n.startswith(MARK) and pieces.prefixed}
-        silent = {i for i, s in enumerate(pieces.surfaces) if not s}
+        surfaces, opening, silent = shared.value
         for part in parts:
             out = []
             for row in part:
@@ -325,7 +325,7 @@ def decode_pieces(spark: SparkSession, ids: Column, model: bytes) -> Column:
                     out.append(None)
                     continue
                 own = np.frombuffer(row.as_buffer(), "<u4").tolist()
-                text = b"".join(map(surface, own))
+                text = b"".join(map(surfaces.__getitem__, own))
                 first = next((i for i in own if i not in silent), None)
                 # The space that encoding put before the text goes again.
                 out.append(text[first in opening :].decode(errors="replace"))
