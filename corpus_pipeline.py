@@ -7,6 +7,8 @@ as Parquet in the shared checkpoint folder and hands the stored rows to the next
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,11 +28,18 @@ def _like(changed: DataFrame, docs: DataFrame) -> DataFrame:
     return changed.select("doc_id", "text", F.char_length("text").cast("long").alias("n_chars"), *along).select(docs.columns)
 
 
-def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without any letter: no language can be told for them."""
+def keep_identified_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, languages: Sequence[str] | None = None, least_score: float = 0.5
+) -> DataFrame:
+    """Keep documents told to be in one of ``languages`` (any that is labelled, by default) with ``least_score`` or more.
+
+    Languages are learned from the documents' own labels. Without any label, all documents stay.
+    """
     samples = language.labelled_sample(docs.where(id_remainder(F.col("doc_id"), 4) != 2), rows_per_language=400)
-    told = language.language_of(spark, samples)(F.col("text"))
-    return docs.where(told["lang_pred"] != language.UNDETERMINED)
+    if not samples:
+        return docs
+    told = language.language_of(spark, samples)(F.coalesce("text", F.lit("")))
+    return docs.withColumn("_told", told).where(F.col("_told.lang_pred").isin(*(languages or samples)) & (F.col("_told.score") >= least_score)).drop("_told")
 
 
 def drop_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

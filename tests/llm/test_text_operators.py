@@ -135,6 +135,18 @@ def test_context_words_may_follow_personal_data(spark):
     assert [[(s["kind"], s["start"], s["end"]) for s in r["spans"]] for r in found] == [[("national_id", 0, 11)], [("local_phone", 0, 14)], []]
 
 
+def test_pipeline_keeps_chosen_languages(spark):
+    en = [f"the house number {k} stands near the river and the old mill" for k in range(40)]
+    de = [f"das Haus Nummer {k} steht nahe am Fluss und der alten Mühle" for k in range(40)]
+    docs = table(spark, en).unionAll(table(spark, de, "de")).unionAll(table(spark, ["12 ?", None, "x"], None)).withColumn("doc_id", F.monotonically_increasing_id())
+    keep = corpus_pipeline.keep_identified_languages
+    assert keep(spark, docs, "").where("lang is not null").count() == 80
+    assert {r["lang"] for r in keep(spark, docs, "", languages=["de"]).collect()} - {None} == {"de"}
+    # An uncertain text goes once certainty is asked for; without labels everything stays.
+    assert keep(spark, docs, "", least_score=0.999999).where("text = 'x'").isEmpty()
+    assert keep(spark, docs.withColumn("lang", F.lit(None).cast("string")), "").count() == docs.count()
+
+
 def test_packing_keeps_every_token(spark, odd):
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     pieces = packing.pack(packing.token_pieces(odd, ranks, length=64), length=64).toPandas()
