@@ -236,7 +236,7 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int]) -> DataFrame:
     """Token ids of every whole text: doc_id, ids (array of int).
 
     ``ranks`` maps tokens to merge ranks, which are the ids, and must hold all single bytes. The
-    strings of special tokens count as ordinary text. NULL and empty texts give no ids. Other
+    strings of special tokens count as ordinary text. NULL and empty texts give no ids, and repeated rows are encoded each. Other
     columns are ignored.
     """
     tables = docs.sparkSession.sparkContext.broadcast((vars(Merges(ranks)), character_classes()))

@@ -148,7 +148,7 @@ def identify_language(docs: DataFrame, training: DataFrame, rows_per_language: i
     ``rows_per_language`` of them in each language, and every text of ``docs`` is scored whole.
     ``score`` is the language's probability given equal priors. NULL text, text without a letter,
     and every text when nothing is labelled give ``und`` with score 0. Equal code lengths go to
-    the first language in alphabetical order. Other columns of ``docs`` are ignored.
+    the first language in alphabetical order. Repeated rows are told each. Other columns of ``docs`` are ignored.
     """
     told = language_of(docs.sparkSession, labelled_sample(training, rows_per_language))(F.col("text"))
     return docs.select("doc_id", told.alias("told")).select("doc_id", "told.lang_pred", "told.score")

@@ -49,7 +49,7 @@ def _points(vectors: DataFrame) -> DataFrame:
             units = pa.array([r[:n].tobytes() for r, n in zip(rows, lengths[good])], pa.binary())
             yield pa.RecordBatch.from_arrays([*kept.columns[:3], units], ["id", "label", "copies", "unit"])
 
-    distinct = vectors.where(usable(F.col("embedding")) & F.col("label").isNotNull()).groupBy("label", "embedding").agg(
+    distinct = vectors.where(usable(F.col("embedding")) & F.col("label").isNotNull() & F.col("vec_id").isNotNull()).groupBy("label", "embedding").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies")
     )
     # Vectors of different lengths are never compared: the length is part of the label.
@@ -304,7 +304,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
 
     ``vectors`` has vec_id (long), label and embedding (array of numbers). Returns for each row
     vec_id, n_links (other rows linked directly, exact copies included), component_id (smallest
-    vec_id that links reach) and kept (whether that is the row itself). Rows without a label, and
+    vec_id that links reach) and kept (whether that is the row itself). Rows without a label or an id, and
     vectors that are NULL, zero, or hold NULL or non-finite components link with nothing. Vectors
     of different lengths are not compared. Other columns are ignored.
     """
@@ -314,7 +314,7 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
     counts = _counted(points, groups, least)
     told = groups.join(counts, groups["node"] == counts["id"]).select("id", "component", "n")
     # Every row finds its distinct vector again by value; links count the row's copies but not itself.
-    copies = vectors.where(usable(F.col("embedding")) & F.col("label").isNotNull()).groupBy("label", "embedding").agg(
+    copies = vectors.where(usable(F.col("embedding")) & F.col("label").isNotNull() & F.col("vec_id").isNotNull()).groupBy("label", "embedding").agg(
         F.min("vec_id").alias("id"), F.count("*").alias("copies")
     )
     nonzero = F.exists("embedding", lambda x: x != 0)
@@ -323,7 +323,9 @@ def near_duplicate_vectors(vectors: DataFrame, least: float = 0.93) -> DataFrame
         "label", "embedding", F.coalesce("component", "id").alias("component"), (F.coalesce("n", "copies") - 1).alias("n_links")
     )
     component = F.coalesce("component", "vec_id")
-    return vectors.join(by_value, ["label", "embedding"], "left").select(
+    # Rows without an id find no value, as NULL labels join with nothing.
+    label = F.when(F.col("vec_id").isNotNull(), F.col("label")).alias("label")
+    return vectors.select("vec_id", label, "embedding").join(by_value, ["label", "embedding"], "left").select(
         "vec_id",
         F.coalesce("n_links", F.lit(0).cast("long")).alias("n_links"),
         component.alias("component_id"),

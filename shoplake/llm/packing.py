@@ -38,7 +38,7 @@ def token_pieces(docs: DataFrame, ranks_path: str, length: int = 1024) -> DataFr
 
     Returns doc_id, start (ids before the piece), length, doc_tokens and ids (unsigned 32-bit
     little-endian). Each document ends with ``END_ID``; NULL and empty texts have nothing else.
-    Special tokens' strings count as ordinary text. Other columns are ignored.
+    Special tokens' strings count as ordinary text. Repeated rows are cut each. Other columns are ignored.
     """
     ranks = docs.sparkSession.sparkContext.broadcast(read_ranks(ranks_path))
 

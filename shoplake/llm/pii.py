@@ -148,7 +148,7 @@ def find_personal_data(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     ``spans`` is an array of (start, rank, end, kind, score), ordered by start and then by the
     kinds' order in ``KINDS``. Positions count code points; the end is exclusive. Spans of one kind
     never overlap, those of different kinds may. The base kinds are reported whenever their check
-    passes, the others from ``LEAST_SCORE`` on. NULL text counts as empty. Columns named in
+    passes, the others from ``LEAST_SCORE`` on. NULL text counts as empty, and repeated rows are searched each. Columns named in
     ``carry`` come along in a struct ``carried``; other columns are ignored.
     """
     text = F.coalesce("text", F.lit("")).alias("text")

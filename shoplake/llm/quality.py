@@ -128,7 +128,7 @@ def score_quality(docs: DataFrame, training: DataFrame, labels: DataFrame, metad
     ``training`` (doc_id, text and the numeric columns ``metadata``) and ``labels`` (doc_id, label
     0 or 1) give about ``training_rows`` labelled texts, picked by a hash of the id. NULL text
     counts as empty; NULL metadata is a value of its own. Without any label every score is 0.5.
-    Other columns are ignored.
+    Repeated rows are scored each. Other columns are ignored.
     """
     known = labels.where(F.col("label").isNotNull())
     share = min(1.0, training_rows / max(known.count(), 1))

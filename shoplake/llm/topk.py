@@ -35,12 +35,14 @@ def _pivots(sample: np.ndarray) -> np.ndarray:
 def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the highest inner product with each query.
 
-    Both tables have vec_id (long, not NULL) and vector (array of long, no NULL inside). Returns
+    Both tables have vec_id (long) and vector (array of long, no NULL inside). Rows without an id
+    take no part; rows that repeat an id are candidates each, so an id may be listed more than once. Returns
     query_id, rank (from 1), vec_id and score. A query's own id is no candidate; ties go to smaller
     ids; with fewer than ``k`` candidates all are returned. Shorter vectors count as padded with
     zeros. Inner products must stay below 2**53.
     """
     spark = vectors.sparkSession
+    vectors, queries = (t.where(F.col("vec_id").isNotNull()) for t in (vectors, queries))
     squares = F.aggregate("vector", F.lit(0.0), lambda a, x: a + x.cast("double") * x)
     width, reach = vectors.unionAll(queries).agg(F.max(F.size("vector")), F.max(squares)).first()
     width, reach = max(width or 0, 1), reach or 0.0

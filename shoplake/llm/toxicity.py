@@ -263,8 +263,8 @@ def score_toxicity(docs: DataFrame, training: DataFrame, labels: DataFrame, trai
 
     ``training`` (doc_id, text) and ``labels`` (doc_id, label 0 or 1) give about ``training_rows``
     labelled texts. NULL text counts as empty; an empty text gets the score of one without any
-    telling word. Without labels of both kinds, every text gets about the same score. Other columns
-    are ignored.
+    telling word. Without labels of both kinds, every text gets about the same score. Repeated rows are scored
+    each. Other columns are ignored.
     """
     rows = labelled_sample(training, labels, training_rows)
     trained = docs.sparkSession.sparkContext.broadcast(vars(train([r["text"] for r in rows], [int(r["label"]) for r in rows])))

@@ -25,6 +25,16 @@ def test_search_with_few_rows(spark):
     found = topk.top_inner_products(vectors, vectors.where("vec_id = 0"), k=5).collect()
     assert sorted(map(tuple, found)) == [(0, 1, 1, 3), (0, 2, 2, 0)]
     assert topk.top_inner_products(vectors.limit(0), vectors.limit(0)).count() == 0
+    unnamed = vectors.unionAll(spark.createDataFrame([(None, [9, 9])], vectors.schema))
+    assert sorted(map(tuple, topk.top_inner_products(unnamed, unnamed.where("vec_id = 0 or vec_id is null"), k=5).collect())) == sorted(map(tuple, found))
+
+
+def test_vectors_without_an_id_link_with_nothing(spark):
+    rows = [(None, 1, [1.0, 2.0]), (None, 1, [1.0, 2.0]), (5, 1, [1.0, 2.0]), (4, 1, [1.0, 2.01]), (3, 2, [1.0, 2.0])]
+    vectors = spark.createDataFrame(rows, "vec_id long, label int, embedding array<double>")
+    found = sorted(map(tuple, neighbours.near_duplicate_vectors(vectors).collect()), key=repr)
+    assert found == sorted([(None, 0, None, True)] * 2 + [(5, 1, 4, False), (4, 1, 4, True), (3, 0, 3, True)], key=repr)
+    assert neighbours.near_duplicate_vectors(vectors.limit(0)).count() == 0
 
 
 def test_near_duplicate_vectors(spark):
