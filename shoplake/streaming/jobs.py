@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +20,7 @@ from shoplake.operators import conversions, funnel, history, sessions
 EVENT_COLUMNS = ["timestamp", "visitorid", "event", "itemid", "transactionid"]
 # Number of micro-batches after which their partial results are folded into the keyed table.
 FOLD_EVERY = 50
+VERSION_COLUMNS = "upto long, previous long, number long"
 
 
 def feed_stream(
@@ -65,50 +68,89 @@ def dedup_events_stream(events: DataFrame, lake_path: str, checkpoint: str, avai
 def _keyed_sink(sink: str, reduce_batch: Callable[[DataFrame], DataFrame], merge: Callable[[DataFrame], DataFrame]):
     """foreachBatch function that keeps a keyed table from mergeable partial results.
 
-    Each batch's partial goes to ``<sink>/batch_id=<id>``, which a replayed
-    batch overwrites. From time to time the partials are folded into the table.
+    Each batch's partial goes to ``<sink>/after=<version>/batch_id=<id>``, beside the others written
+    since that version of the table; a replayed batch overwrites its own. From time to time the
+    partials are folded into the table.
     """
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        reduce_batch(batch).write.mode("overwrite").parquet(f"{sink}/batch_id={batch_id}")
+        version = newest_version(batch.sparkSession, sink)
+        reduce_batch(batch).write.mode("overwrite").parquet(f"{sink}/after={version.upto}/batch_id={batch_id}")
         if (batch_id + 1) % FOLD_EVERY == 0:
             fold_partials(batch.sparkSession, sink, merge)
 
     return write
 
 
-def _ids(spark: SparkSession, folder: str, key: str) -> list[int]:
-    """Numbers in ``<key>=<n>`` folders of ``folder``, from its file listing (empty if absent)."""
-    try:
-        files = spark.read.parquet(folder).inputFiles()
-    except AnalysisException:
-        return []
-    return sorted({int(m.group(1)) for f in files for m in [re.search(rf"/{key}=(\d+)/", f)] if m})
+class Version(NamedTuple):
+    """A complete version of a keyed table: the last batch it covers, the one its predecessor covers, its number."""
+
+    upto: int = -1
+    previous: int = -1
+    number: int = 0
+
+
+def newest_version(spark: SparkSession, sink: str) -> Version:
+    """The newest complete version, or the empty one before the first.
+
+    Versions are noted in two places by turns. A stop while one is replaced leaves the other.
+    """
+    notes = [Version()]
+    for turn in (0, 1):
+        try:
+            reader = spark.read.schema(VERSION_COLUMNS).option("ignoreMissingFiles", True)
+            notes += [Version(*row) for row in reader.parquet(f"{sink}_complete/turn={turn}").collect()]
+        except AnalysisException:
+            pass  # nothing noted there yet
+    return max(notes)
+
+
+def open_partials(spark: SparkSession, sink: str, newest: Version) -> DataFrame | None:
+    """Partial results that version ``newest`` does not cover yet, with their batch_id.
+
+    A batch that was being written during the last fold lies beside those from before it, so two
+    folders are listed, however many folds there were.
+    """
+    found = None
+    for upto in sorted({newest.upto, newest.previous}):
+        try:
+            parts = spark.read.parquet(f"{sink}/after={upto}")
+        except AnalysisException:
+            continue  # no batch since that version
+        found = parts if found is None else found.unionByName(parts)
+    return None if found is None else found.where(F.col("batch_id") > newest.upto)
 
 
 def read_partials(spark: SparkSession, sink: str) -> DataFrame:
     """The newest version of a keyed table plus every partial result written after it."""
-    versions = _ids(spark, f"{sink}_complete", "upto")
-    parts = spark.read.parquet(sink)
-    if not versions:
-        return parts.drop("batch_id")
-    newer = parts.where(F.col("batch_id") > F.lit(versions[-1])).drop("batch_id")
-    return spark.read.parquet(f"{sink}_table/upto={versions[-1]}").unionByName(newer)
+    newest = newest_version(spark, sink)
+    return _with_table(spark, sink, newest, open_partials(spark, sink, newest))
+
+
+def _with_table(spark: SparkSession, sink: str, version: Version, parts: DataFrame | None) -> DataFrame:
+    tables = [] if parts is None else [parts.drop("batch_id")]
+    if version.number or not tables:
+        tables.append(spark.read.parquet(f"{sink}_table/upto={version.upto}"))
+    return reduce(DataFrame.unionByName, tables)
 
 
 def fold_partials(spark: SparkSession, sink: str, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """Merge all partial results into a new version of the keyed table and return it.
 
-    ``merge`` maps partial rows to one row per key, in the same columns. A
-    version counts only once its entry in ``<sink>_complete`` exists, so a stop
-    while writing leaves the version before it in force. Readers then skip the
-    partials that the version covers.
+    ``merge`` maps partial rows to one row per key, in the same columns. A version counts only once
+    it is noted as complete, so a stop while writing leaves the version before it in force. Nothing
+    reads folders of ``<sink>`` and ``<sink>_table`` older than the last two versions; whoever owns
+    the storage may expire them.
     """
-    batches, versions = _ids(spark, sink, "batch_id"), _ids(spark, f"{sink}_complete", "upto")
-    upto = batches[-1]
-    if not versions or upto > versions[-1]:
-        merge(read_partials(spark, sink)).write.mode("overwrite").parquet(f"{sink}_table/upto={upto}")
-        spark.range(1).write.mode("overwrite").parquet(f"{sink}_complete/upto={upto}")
+    newest = newest_version(spark, sink)
+    parts = open_partials(spark, sink, newest)
+    # File names tell the batches, those without rows included.
+    names = [] if parts is None else parts.inputFiles()
+    upto = max([newest.upto, *(int(re.search(r"/batch_id=(\d+)/", name).group(1)) for name in names)])
+    if upto > newest.upto:
+        merge(_with_table(spark, sink, newest, parts)).write.mode("overwrite").parquet(f"{sink}_table/upto={upto}")
+        note = spark.createDataFrame([Version(upto, newest.upto, newest.number + 1)], VERSION_COLUMNS)
+        note.coalesce(1).write.mode("overwrite").parquet(f"{sink}_complete/turn={(newest.number + 1) % 2}")
     return spark.read.parquet(f"{sink}_table/upto={upto}")
 
 

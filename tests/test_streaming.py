@@ -110,26 +110,56 @@ def test_compaction_keeps_merged_results(spark):
     jobs.fold_partials(spark, sink, jobs.merge_funnel_partials)
     jobs.fold_partials(spark, sink, jobs.merge_funnel_partials)
     assert spark_rows(jobs.read_item_funnel(spark, sink)) == want
-    assert len(jobs._ids(spark, f"{sink}_complete", "upto")) == 2
+    assert jobs.newest_version(spark, sink).number == 2
     assert spark_rows(jobs.fold_partials(spark, sink, jobs.merge_funnel_partials)) == want
 
 
 def test_long_runs_fold_as_they_go(spark, monkeypatch):
     monkeypatch.setattr(jobs, "FOLD_EVERY", 1)
     sink, everything = _two_runs(spark, jobs.hourly_item_views_stream, WAVE_1, WAVE_2, schemas.RAW_EVENTS)
-    newest = jobs._ids(spark, f"{sink}_complete", "upto")[-1]
+    newest = jobs.newest_version(spark, sink).upto
     assert spark_rows(spark.read.parquet(f"{sink}_table/upto={newest}")) == spark_rows(jobs._hourly_partials(everything))
 
 
 def test_a_stop_while_folding_keeps_the_older_version(spark):
     sink, everything = _two_runs(spark, jobs.item_funnel_stream, WAVE_1, WAVE_2, schemas.RAW_EVENTS)
-    last = jobs._ids(spark, sink, "batch_id")[-1]
-    spark.read.parquet(f"{sink}/batch_id={last}").limit(0).write.parquet(f"{sink}_table/upto={last}")
+    last = jobs.open_partials(spark, sink, jobs.Version()).agg(F.max("batch_id")).first()[0]
+    spark.read.parquet(f"{sink}/after=-1/batch_id={last}").limit(0).write.parquet(f"{sink}_table/upto={last}")
     want = spark_rows(funnel.pivot_counts(everything.where(F.col("itemid").isNotNull())))
     assert spark_rows(jobs.read_item_funnel(spark, sink)) == want
     assert spark_rows(jobs.fold_partials(spark, sink, jobs.merge_funnel_partials)) == want
 
 
+def test_readers_list_as_many_folders_after_many_folds(spark):
+    sink = f"{tempfile.mkdtemp(prefix='stream-folds-')}/views"
+    write = jobs._keyed_sink(sink, jobs._hourly_partials, jobs.merge_hourly_partials)
+    listed = []
+    for batch in range(6):
+        write(spark.createDataFrame(WAVE_1, schemas.RAW_EVENTS), batch)
+        listed.append(len(jobs.open_partials(spark, sink, jobs.newest_version(spark, sink)).inputFiles()))
+        jobs.fold_partials(spark, sink, jobs.merge_hourly_partials)
+    assert len(set(listed[1:])) == 1
+    want = jobs._hourly_partials(spark.createDataFrame(WAVE_1 * 6, schemas.RAW_EVENTS))
+    assert spark_rows(jobs.read_hourly_item_views(spark, sink)) == spark_rows(want)
+
+
+def test_batches_replayed_or_running_during_a_fold_count_once(spark):
+    sink = f"{tempfile.mkdtemp(prefix='stream-replay-')}/views"
+    write = jobs._keyed_sink(sink, jobs._hourly_partials, jobs.merge_hourly_partials)
+    rows = spark.createDataFrame(WAVE_1, schemas.RAW_EVENTS)
+    write(rows, 0)
+    jobs.fold_partials(spark, sink, jobs.merge_hourly_partials)
+    write(rows, 0)  # replayed after the fold that covers it
+    # A batch that began before the fold ends after it, beside the older partials.
+    jobs._hourly_partials(rows).write.parquet(f"{sink}/after=-1/batch_id=1")
+    want = spark_rows(jobs._hourly_partials(rows.unionAll(rows)))
+    assert spark_rows(jobs.read_hourly_item_views(spark, sink)) == want
+    write(rows, 2)
+    jobs.fold_partials(spark, sink, jobs.merge_hourly_partials)
+    want = spark_rows(jobs._hourly_partials(rows.unionAll(rows).unionAll(rows)))
+    assert spark_rows(jobs.read_hourly_item_views(spark, sink)) == want
+
+
 def test_property_compaction_keeps_newest_values(spark):
     root = tempfile.mkdtemp(prefix="stream-compact-props-")
     src, sink, checkpoint = f"{root}/source", f"{root}/current", f"{root}/checkpoint"
