@@ -9,7 +9,7 @@ such a word stands near them. Everything runs as SQL expressions.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +20,49 @@ from shoplake.llm.common import carried
 #: Code points before a span, and after it, that are searched for context words.
 CONTEXT_LENGTH = 40
 LEAST_SCORE = 0.5
+#: Texts are cut into chunks of two to this power code points, and lists into blocks of as many items.
+CHUNK_POWER, BLOCK_ITEMS = 9, 256
+
+
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with ``value`` worked out once, however often ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def running(items: Column, item_type: str, step: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+    """What ``step`` gives for each item, going through ``items`` with a position that starts at 0.
+
+    ``step`` maps a position and an item to the next position and a value of ``item_type``. Values are
+    gathered in blocks, because adding one to a list copies the list.
+    """
+
+    def fold(items: Column, at: Column, kind: str, advance: Callable[[Column, Column], tuple[Column, Column]]) -> Column:
+        def add(done: Column, item: Column) -> Column:
+            at, value = advance(done["at"], item)
+            return F.struct(at.alias("at"), F.array_append(done["out"], value).alias("out"))
+
+        return F.aggregate(items, F.struct(at.alias("at"), F.array().cast(f"array<{kind}>").alias("out")), add)
+
+    def add_block(done: Column, block: Column) -> Column:
+        inner = fold(block, done["at"], item_type, step)
+        return bound(inner, lambda own: F.struct(own["at"].alias("at"), F.array_append(done["out"], own["out"]).alias("out")))
+
+    starts = lambda every: F.sequence(F.lit(1), F.greatest(F.size(every), F.lit(1)), F.lit(BLOCK_ITEMS))
+    blocks = bound(items, lambda every: F.transform(starts(every), lambda first: F.slice(every, first, BLOCK_ITEMS)))
+    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<array<{item_type}>>").alias("out"))
+    return F.flatten(F.aggregate(blocks, nothing, add_block)["out"])
+
+
+def chunks_of(text: Column) -> Column:
+    """``text`` in chunks of equal length, so that a place in it is found without walking to it."""
+    return F.regexp_extract_all(text, F.lit(f"(?s).{{1,{1 << CHUNK_POWER}}}+"), F.lit(0))
+
+
+def between(chunks: Column, start: Column, end: Column) -> Column:
+    """The code points of a chunked text from ``start`` up to ``end``, which may lie behind the text."""
+    first = F.shiftright(start, CHUNK_POWER)
+    near = F.array_join(F.slice(chunks, first + 1, F.shiftright(end, CHUNK_POWER) - first + 1), "")
+    return F.substring(near, start - F.shiftleft(first, CHUNK_POWER) + 1, end - start)
 
 
 def _only_digits(found: Column) -> Column:
@@ -68,6 +111,7 @@ class Kind:
     confirmed: object  # Column -> Column
     score: float
     context: str  # words that raise the score by 0.4
+    extra_words: int = 0  # words at a match's end that may belong to the text behind it
 
 
 # A run of characters that could start a match is entered at its first character only (or where the
@@ -90,7 +134,7 @@ KINDS = (
         "card|visa|credit|payment",
     ),
     Kind("phone", r"\+[0-9][\x20().0-9-]+[0-9]", lambda found: _digits_between(found, 9, 15), 0.7, "phone|call|tel|mobile|fax"),
-    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b", mod97_valid, 0.9, "iban|account|bank"),
+    Kind("iban", r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b", mod97_valid, 0.9, "iban|account|bank", 3),
     Kind("national_id", r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b", lambda found: ~found.rlike("^(000|666|9)|-00-|-0000$"), 0.2, "ssn|social security|tax id"),
     Kind("local_phone", r"(?<![0-9)+]\x20?)\([0-9]{3}\)\x20?[0-9]{3}-[0-9]{4}\b", lambda found: F.lit(True), 0.2, "phone|call|tel|mobile|fax"),
 )
@@ -98,48 +142,44 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 SPAN = "struct<start:int,rank:int,end:int,kind:string,score:double>"
 
 
+def _confirmed(kind: Kind, found: Column) -> Column:
+    """The longest part of a match that passes its check: all of it, or all but its last words; else NULL."""
+    if not kind.extra_words:
+        return F.when(kind.confirmed(found), found)
+    shorter = [F.regexp_replace(found, rf"(?:\x20[A-Z0-9]+){{{n}}}$", "") for n in range(1, kind.extra_words + 1)]
+    return F.get(F.filter(F.array(found, *shorter), kind.confirmed), F.lit(0))
+
+
 def _spans(text: Column, rank: int, kind: Kind) -> Column:
     """Confirmed spans of one kind in ``text``, in order."""
     matches = F.regexp_extract_all(text, F.lit(kind.pattern), F.lit(0))
-    pieces = F.zip_with(F.split(text, kind.pattern, -1), matches, lambda gap, found: F.struct(gap.alias("gap"), found.alias("found")))
-    empty = F.array().cast("array<struct<start:int,end:int,found:string>>")
-    placed = F.aggregate(
-        pieces,
-        F.struct(F.lit(0).alias("at"), empty.alias("spans")),
-        lambda done, piece: F.struct(
-            (done["at"] + F.length(piece["gap"]) + F.coalesce(F.length(piece["found"]), F.lit(0))).alias("at"),
-            F.when(piece["found"].isNull(), done["spans"])
-            .otherwise(
-                F.array_append(
-                    done["spans"],
-                    F.struct(
-                        (done["at"] + F.length(piece["gap"])).alias("start"),
-                        (done["at"] + F.length(piece["gap"]) + F.length(piece["found"])).alias("end"),
-                        piece["found"].alias("found"),
-                    ),
-                )
-            )
-            .alias("spans"),
-        ),
-        lambda done: done["spans"],
-    )
+    gaps = F.transform(F.split(text, kind.pattern, -1), F.length)
+    pieces = F.zip_with(gaps, matches, lambda gap, found: F.struct(gap.alias("gap"), found.alias("found")))
+
+    def place(at: Column, piece: Column) -> tuple[Column, Column]:
+        start = at + piece["gap"]
+        return start + F.coalesce(F.length(piece["found"]), F.lit(0)), F.struct(start.alias("start"), piece["found"].alias("found"))
+
+    placed = running(pieces, "struct<start:int,found:string>", place)
+    checked = F.transform(placed, lambda s: F.struct(s["start"].alias("start"), _confirmed(kind, s["found"]).alias("found")))
     words = rf"(?i)\b(?:{kind.context})"
-    before = lambda s: F.substring(text, F.greatest(s["start"] - CONTEXT_LENGTH, F.lit(0)) + 1, F.least(s["start"], F.lit(CONTEXT_LENGTH)))
-    after = lambda s: F.substring(text, s["end"] + 1, F.lit(CONTEXT_LENGTH))
-    told = lambda s: before(s).rlike(words) | after(s).rlike(words)
-    scored = F.transform(
-        F.filter(placed, lambda s: kind.confirmed(s["found"])),
-        lambda s: F.struct(
-            s["start"].alias("start"),
+
+    def scored(chunks: Column, start: Column, end: Column) -> Column:
+        before = between(chunks, F.greatest(start - CONTEXT_LENGTH, F.lit(0)), start)
+        told = before.rlike(words) | between(chunks, end, end + CONTEXT_LENGTH).rlike(words)
+        return F.struct(
+            start.alias("start"),
             F.lit(rank).alias("rank"),
-            s["end"].alias("end"),
+            end.alias("end"),
             F.lit(kind.name).alias("kind"),
-            F.least(F.lit(1.0), F.lit(kind.score) + F.when(told(s), 0.4).otherwise(0.0)).alias("score"),
-        ),
-    )
-    base = kind.name in BASE_KINDS
-    kept = scored if base else F.filter(scored, lambda s: s["score"] >= LEAST_SCORE)
-    return F.when(text.rlike(kind.pattern), kept).otherwise(F.array().cast(f"array<{SPAN}>"))
+            F.least(F.lit(1.0), F.lit(kind.score) + F.when(told, 0.4).otherwise(0.0)).alias("score"),
+        )
+
+    kept = F.filter(checked, lambda s: s["found"].isNotNull())
+    spans = bound(chunks_of(text), lambda chunks: F.transform(kept, lambda s: scored(chunks, s["start"], s["start"] + F.length(s["found"]))))
+    if kind.name not in BASE_KINDS:
+        spans = F.filter(spans, lambda s: s["score"] >= LEAST_SCORE)
+    return F.when(text.rlike(kind.pattern), spans).otherwise(F.array().cast(f"array<{SPAN}>"))
 
 
 def find_personal_data(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
@@ -159,15 +199,15 @@ def find_personal_data(docs: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
 
 def redact(text: Column, spans: Column) -> Column:
     """``text`` with every span replaced by its kind in brackets; overlapping spans share the first one's."""
-    done = F.aggregate(
-        spans,
-        F.struct(F.lit(0).alias("at"), F.lit("").alias("out")),
-        lambda done, s: F.struct(
-            F.greatest(done["at"], s["end"]).alias("at"),
-            F.when(s["start"] < done["at"], done["out"])
-            .otherwise(F.concat(done["out"], F.substring(text, done["at"] + 1, s["start"] - done["at"]), F.lit("["), F.upper(s["kind"]), F.lit("]")))
-            .alias("out"),
-        ),
-    )
-    whole = F.concat(done["out"], F.substring(text, done["at"] + 1, F.length(text)))
-    return F.when(F.size(spans) == 0, text).otherwise(whole)
+
+    def cut(at: Column, s: Column) -> tuple[Column, Column]:
+        return F.greatest(at, s["end"]), F.struct(at.alias("start"), s["start"].alias("end"), s["kind"].alias("kind"))
+
+    cuts = F.filter(running(spans, "struct<start:int,end:int,kind:string>", cut), lambda c: c["start"] <= c["end"])
+    last = F.array_max(F.transform(spans, lambda s: s["end"]))
+
+    def joined(chunks: Column) -> Column:
+        pieces = F.transform(cuts, lambda c: F.concat(between(chunks, c["start"], c["end"]), F.lit("["), F.upper(c["kind"]), F.lit("]")))
+        return F.concat(F.array_join(pieces, ""), between(chunks, last, F.greatest(last, F.length(text))))
+
+    return F.when(F.size(spans) == 0, text).otherwise(bound(chunks_of(text), joined))

@@ -135,6 +135,23 @@ def test_context_words_may_follow_personal_data(spark):
     assert [[(s["kind"], s["start"], s["end"]) for s in r["spans"]] for r in found] == [[("national_id", 0, 11)], [("local_phone", 0, 14)], []]
 
 
+def test_account_numbers_before_words_in_capitals(spark):
+    # Published sample account numbers; the third has a wrong check digit.
+    texts = ["AT61 1904 3002 3457 3201 BIC", "pay GB82 WEST 1234 5698 7654 32 SWIFT CODE NOW", "GB82 WEST 1234 5698 7654 33 BIC"]
+    found = pii.find_personal_data(table(spark, texts)).orderBy("doc_id").collect()
+    assert [[(s["kind"], s["start"], s["end"]) for s in r["spans"]] for r in found] == [[("iban", 0, 24)], [("iban", 4, 31)], []]
+
+
+def test_personal_data_of_a_text_with_many_matches(spark):
+    # Made-up addresses, more than fit one block, in a text of many chunks.
+    text = "".join(f"{'é😀' * (k % 40)} u{k}@ab.com {k % 256}.0.0.1" for k in range(700))
+    row = pii.find_personal_data(table(spark, [text])).select("spans", pii.redact(F.col("text"), F.col("spans")).alias("clean")).first()
+    email, ip = PATTERNS["email"], PATTERNS["ip"]
+    want = sorted([(m.start(), "email", m.end()) for m in re.finditer(email, text)] + [(m.start(), "ip", m.end()) for m in re.finditer(ip, text)])
+    assert [(s["start"], s["kind"], s["end"]) for s in row["spans"]] == want and len(want) == 1400
+    assert row["clean"] == re.sub(ip, "[IP]", re.sub(email, "[EMAIL]", text))
+
+
 def test_pipeline_keeps_chosen_languages(spark):
     en = [f"the house number {k} stands near the river and the old mill" for k in range(40)]
     de = [f"das Haus Nummer {k} steht nahe am Fluss und der alten Mühle" for k in range(40)]
