@@ -20,6 +20,8 @@ from shoplake.llm.vectors import blocks, matrix
 #: Pivots are picked from a sample of this many vectors; the index itself holds every vector.
 SAMPLE, PIVOTS = 2000, 24
 INDEX_ROWS, QUERY_ROWS = 256, 64
+#: Index blocks of one pivot that are searched together. A pivot with more is split into parts.
+PART_BLOCKS = 64
 
 
 def _pivots(sample: np.ndarray) -> np.ndarray:
@@ -81,6 +83,10 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
 
     shape = "group long, key double, id long, extra double, vector binary"
     index = cut_lineage(blocks(vectors.select("vec_id", "vector", F.lit(0.0).alias("extra")).mapInArrow(filed(False), shape), INDEX_ROWS))
+    # One pivot may hold most vectors. Its blocks are dealt to parts, and queries go to each of them.
+    held = dict(index.groupBy("group").count().collect())  # a row for each pivot
+    parts = F.array(*[F.lit(-(-held.get(k, 1) // PART_BLOCKS)) for k in range(len(pivots.value))])
+    index = index.withColumn("part", F.pmod(F.xxhash64("ids"), parts[F.col("group").cast("int")]))
 
     def asked(least: DataFrame) -> DataFrame:
         """Query blocks with, for every pivot, the distances at which answers above ``least`` can lie."""
@@ -107,7 +113,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
 
         rows = queries.join(least, "vec_id", "left").select("vec_id", "vector", "extra")
         packed = blocks(rows.mapInArrow(filed(True), shape), QUERY_ROWS)
-        return packed.mapInArrow(rings, "pivot long, near double, far double, query_ids binary, least binary, queries binary")
+        ringed = packed.mapInArrow(rings, "pivot long, near double, far double, query_ids binary, least binary, queries binary")
+        return ringed.select("*", F.explode(F.sequence(F.lit(0), parts[F.col("pivot").cast("int")] - 1)).alias("searched"))
 
     def compare(batches):
         for batch in batches:
@@ -127,7 +134,8 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = 5) -> Da
 
     def search(least: DataFrame) -> DataFrame:
         wanted = asked(least)
-        meets = (wanted["pivot"] == index["group"]) & (wanted["near"] <= index["high"]) & (wanted["far"] >= index["low"])
+        same = (wanted["pivot"] == index["group"]) & (wanted["searched"] == index["part"])
+        meets = same & (wanted["near"] <= index["high"]) & (wanted["far"] >= index["low"])
         pairs = wanted.join(index, meets).select("query_ids", "least", "queries", "ids", "matrix")
         found = pairs.mapInArrow(compare, "query_id long, vec_id long, score long")
         order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")

@@ -20,6 +20,18 @@ def test_search_is_exact(spark):
     assert set(map(tuple, found)) == want
 
 
+def test_search_is_the_same_when_pivots_are_split(spark, monkeypatch):
+    rng = np.random.default_rng(4)
+    rows = rng.integers(-40, 40, (500, 6))
+    rows[:400] = rows[0] + rng.integers(0, 2, (400, 6))  # most vectors lie near one pivot
+    vectors = spark.createDataFrame([(k, r.tolist()) for k, r in enumerate(rows)], "vec_id long, vector array<long>")
+    search = lambda: sorted(map(tuple, topk.top_inner_products(vectors, vectors.where(F.col("vec_id") % 50 == 0)).collect()))
+    whole = search()
+    monkeypatch.setattr(topk, "INDEX_ROWS", 16)
+    monkeypatch.setattr(topk, "PART_BLOCKS", 3)
+    assert search() == whole and len(whole) == 50
+
+
 def test_search_with_few_rows(spark):
     vectors = spark.createDataFrame([(0, [1, 2]), (1, [3]), (2, [])], "vec_id long, vector array<long>")
     found = topk.top_inner_products(vectors, vectors.where("vec_id = 0"), k=5).collect()
