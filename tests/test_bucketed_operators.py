@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import random
 
+from pyspark.sql import functions as F
+
 from table_helpers import rows_of, spark_rows
 from shoplake.operators.asof import as_of_join
+from shoplake.operators.ranking import placed
 from shoplake.operators.sessions import sessionize
 
 H = 3_600_000
@@ -123,3 +126,12 @@ def test_as_of_join_on_random_rows(spark):
         bucket_ms=H // 2,
     )
     assert spark_rows(got.select("k", "ts", "tag", "v", "t_asof")) == _as_of_by_hand(left, right_rows)
+
+
+def test_places_follow_the_whole_order(spark):
+    rows = spark.range(0, 5000, 1, 7).select("id", (F.col("id") * 7919 % 13).alias("score"))
+    found = placed(rows, F.desc("score"), F.col("id")).collect()
+    want = sorted((tuple(r) for r in rows.collect()), key=lambda r: (-r[1], r[0]))
+    assert [(r["id"], r["score"]) for r in sorted(found, key=lambda r: r["place"])] == want
+    assert {r["place"] for r in found} == set(range(1, 5001))
+    assert placed(rows.limit(0), F.col("id")).count() == 0
