@@ -166,3 +166,19 @@ def test_later_deliveries_only_touch_their_own_days(spark, tmp_path):
         found = {r[0]: r[1] for r in sketches.trailing_visitors(spark.read.parquet(path), 28).collect()}
         assert close(found, exact_visitors(first + late))
     assert sorted((tmp_path / "sketches" / "event_date=1970-02-05").iterdir()) == untouched
+
+
+def test_rare_pairs_of_a_large_visit_are_not_stored(spark, monkeypatch):
+    # Made-up visits: three visits view the same 60 items in different orders, so pairs are many and rarely frequent.
+    sizes, keep = [], sequences.stored
+
+    def counted(df):
+        kept = keep(df)
+        sizes.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(sequences, "stored", counted)
+    orders = [range(60), range(59, -1, -1), [7 * i % 60 for i in range(60) if i]]
+    table = spark.createDataFrame([(1, v, item, at) for v, order in enumerate(orders) for at, item in enumerate(order)], "visitor int, visit int, item int, at int")
+    assert sequences.frequent_sequences(table, ["visitor", "visit"], "item", "at", 3).count() == 0
+    assert max(sizes) <= table.count()
