@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import itertools
 import random
+import time
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -108,6 +109,27 @@ def test_best_cuts_are_the_best_of_all():
         assert tuple(levels.best_cuts(counts, 3, 2.0)) == min((w for w in ways if worth(w) > best - 1e-9), key=lambda w: (*w, n))
 
 
+def test_series_are_cut_together_as_on_their_own():
+    draw = np.random.default_rng(5)
+    days = [np.flatnonzero(draw.random(90) < share) + start for share in (0.05, 0.3, 0.9) for start in (0, 10, 10)]
+    days = [np.append(d, 5) if i == 0 else d for i, d in enumerate(days)]
+    counts = [draw.integers(1, 9, len(d)) * np.where(d > 50, 4, 1) for d in days]
+    together = levels.grouped_cuts(days, counts, 100, 4, 2.0)
+    for own_days, own_counts, found in zip(days, counts, together):
+        series = np.zeros(100 - own_days.min())
+        np.add.at(series, own_days - own_days.min(), own_counts)
+        assert [at - own_days.min() for at, _, _ in found] == levels.best_cuts(series, 4, 2.0)
+
+
+def test_a_long_quiet_time_costs_nothing():
+    # One count in 1970 and steady ones 56 years later.
+    days, counts = np.append(0, np.arange(20_500, 20_600)), np.full(101, 5)
+    began = time.process_time()
+    found = levels.grouped_cuts([days], [counts], 20_600, 7, 5.0)[0]
+    assert [at for at, _, _ in found] == [7, 20_500]
+    assert time.process_time() - began < 2
+
+
 def test_level_shifts(spark):
     start = dt.date(2026, 1, 1)
     rows = [(1, start + dt.timedelta(d), 1 if d < 20 else 12) for d in range(40)] + [(2, start, 2), (3, start + dt.timedelta(5), 40)]
