@@ -31,6 +31,15 @@ def approx_distinct(col: str, rsd: float = DISTINCT_RSD) -> Column:
     return F.approx_count_distinct(col, rsd)
 
 
+# Registers of a sketch that starts as a short list, as a power of two: a relative error of about 0.8% once it is full.
+GROWING_SKETCH_BITS = 14
+
+
+def small_approx_distinct(col: str) -> Column:
+    """Like ``approx_distinct``, for very many groups: a group with few values has a sketch of a few bytes."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, GROWING_SKETCH_BITS))
+
+
 def approx_quantiles(df: DataFrame, col: str, quantiles: Sequence[float], accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
     """One row per requested quantile with an approximate value of ``col`` at that rank."""
     qs = [float(q) for q in quantiles]

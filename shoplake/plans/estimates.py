@@ -20,7 +20,7 @@ def approx_distinct_visitors_per_item(spark: SparkSession, data_dir: str) -> Dat
     rows = shop_events(spark, data_dir).where(
         (F.col("event") == "view") & F.col("itemid").isNotNull() & F.col("visitorid").isNotNull()
     )
-    return rows.groupBy("itemid").agg(sketches.approx_distinct("visitorid").alias("viewers_est"))
+    return rows.groupBy("itemid").agg(sketches.small_approx_distinct("visitorid").alias("viewers_est"))
 
 
 def approx_daily_active_visitors(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from shoplake.operators import importance, levels, sequences, sketches
 from shoplake.plans import baskets, estimates, learning
@@ -204,3 +205,11 @@ def test_rare_pairs_of_a_large_visit_are_not_stored(spark, monkeypatch):
     table = spark.createDataFrame([(1, v, item, at) for v, order in enumerate(orders) for at, item in enumerate(order)], "visitor int, visit int, item int, at int")
     assert sequences.frequent_sequences(table, ["visitor", "visit"], "item", "at", 3).count() == 0
     assert max(sizes) <= table.count()
+
+
+def test_sketches_of_small_groups_are_small_and_exact(spark):
+    rows = spark.range(3000).selectExpr("id DIV 3 AS item", "id AS visitor")
+    sizes = rows.groupBy("item").agg(sketches.small_approx_distinct("visitor").alias("n"), F.length(F.hll_sketch_agg("visitor", sketches.GROWING_SKETCH_BITS)).alias("bytes"))
+    assert sizes.where("n != 3 OR bytes > 64").isEmpty() and sizes.count() == 1000
+    # The buffers are no rows of fixed length, which would take 13 KB for each group.
+    assert "ObjectHashAggregate" in sizes._jdf.queryExecution().toString()
