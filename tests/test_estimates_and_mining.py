@@ -271,6 +271,9 @@ def test_recommendations_weigh_every_partner_and_fill_every_list(spark):
     best = {(r["visitorid"], r["rank"]): r["itemid"] for r in learning.recommend(events, 2).where("visitorid >= 5000").collect()}
     assert best[5000, 1] == 999
     assert {best[6000, 1], best[6000, 2]} == {120, 340}
+    # Reading few partners at first changes no list.
+    lists = [{(r["visitorid"], r["rank"]): (r["itemid"], round(r["score"], 9)) for r in learning.recommend(events, 2, depth).collect()} for depth in (1, 500)]
+    assert lists[0] == lists[1]
 
 
 def test_forecast_repeats_the_weekday_mean(spark, tmp_path):
