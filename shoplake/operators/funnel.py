@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplake.functions import narrow_count
+from shoplake.operators.dealing import dealt
 from shoplake.schemas import FUNNEL_EVENTS
 
 
@@ -67,10 +68,11 @@ def distinct_visitors(events: DataFrame) -> DataFrame:
     """Exact distinct viewers and buyers per item.
 
     One row per (item, visitor) comes first, which spreads a popular item over
-    many tasks and leaves plain counts.
+    many tasks and leaves plain counts. Few rows repeat such a pair, so they are
+    dealt out before they are grouped.
     """
-    valid = events.where(F.col("itemid").isNotNull() & F.col("visitorid").isNotNull())
-    pairs = valid.groupBy("itemid", "visitorid").agg(*label_counts())
+    valid = events.where(F.col("itemid").isNotNull() & F.col("visitorid").isNotNull()).select("itemid", "visitorid", "event")
+    pairs = dealt(valid, ["itemid", "visitorid"], events.count()).groupBy("itemid", "visitorid").agg(*label_counts())
     return pairs.groupBy("itemid").agg(
         F.count_if(F.col("views") > 0).alias("viewers"), F.count_if(F.col("purchased") > 0).alias("buyers")
     )
