@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -58,33 +59,23 @@ def property_reason() -> Column:
 def profile_columns(df: DataFrame, table_name: str) -> DataFrame:
     """Row, NULL and distinct counts and the extreme values of every column of ``df``.
 
-    All statistics come from one aggregate over the table; integer extremes
+    Each column is read and grouped on its own, so only its distinct values
+    are shuffled, not one row for every column of every row. Integer extremes
     are ordered numerically and rendered as decimal text, text extremes are
     ordered by code point.
     """
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, field in enumerate(df.schema.fields):
-        c = F.col(f"`{field.name}`")
-        aggs += [
-            F.count(c).alias(f"_n{i}"),
-            F.count_distinct(c).alias(f"_d{i}"),
-            F.min(c).cast("string").alias(f"_lo{i}"),
-            F.max(c).cast("string").alias(f"_hi{i}"),
-        ]
-    stats = df.agg(*aggs)
-    rows = [
-        F.struct(
-            F.lit(table_name).alias("table_name"),
-            F.lit(field.name).alias("column_name"),
-            F.col("_rows").alias("rows"),
-            (F.col("_rows") - F.col(f"_n{i}")).alias("nulls"),
-            F.col(f"_d{i}").alias("distinct_values"),
-            F.col(f"_lo{i}").alias("min_value"),
-            F.col(f"_hi{i}").alias("max_value"),
-        )
-        for i, field in enumerate(df.schema.fields)
-    ]
-    return stats.select(F.inline(F.array(*rows)))
+
+    def profile(name: str) -> DataFrame:
+        values = df.groupBy(F.col(f"`{name}`").alias("value")).agg(F.count(F.lit(1)).alias("n"))
+        return values.agg(
+            F.coalesce(F.sum("n"), F.lit(0)).alias("rows"),
+            F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("nulls"),
+            F.count("value").alias("distinct_values"),
+            F.min("value").cast("string").alias("min_value"),
+            F.max("value").cast("string").alias("max_value"),
+        ).select(F.lit(table_name).alias("table_name"), F.lit(name).alias("column_name"), "*")
+
+    return reduce(DataFrame.unionByName, [profile(name) for name in df.columns])
 
 
 def _quote_count(c: Column) -> Column:
