@@ -24,44 +24,30 @@ def feed_days(events: DataFrame, props: DataFrame) -> DataFrame:
     return days.where(F.col("snapshot_date").isNotNull()).distinct()
 
 
-def _per_day(states: DataFrame, days: DataFrame) -> DataFrame:
-    """Repeat each dated row of an item for every day from its date until the item's next date."""
-    until = F.lead("date").over(Window.partitionBy("itemid").orderBy("date"))
-    # One row with all days: a calendar, however large the feeds are.
-    calendar = days.agg(F.collect_set("snapshot_date").alias("_days"))
-
-    def valid(day: Column) -> Column:
-        return (day >= F.col("date")) & (F.col("_until").isNull() | (day < F.col("_until")))
-
-    return (
-        states.withColumn("_until", until)
-        .join(F.broadcast(calendar))
-        .withColumn("snapshot_date", F.explode(F.filter("_days", valid)))
-        .drop("date", "_until", "_days")
+def _dated_values(props: DataFrame) -> DataFrame:
+    """Per item and date, each property's values of that date with their rows, NULL where it has none."""
+    rows = props.where(
+        F.col("property").isin(CATEGORY_PROPERTY, AVAILABILITY_PROPERTY) & F.col("itemid").isNotNull() & F.col("timestamp").isNotNull()
+    )
+    counted = rows.groupBy("itemid", epoch_ms_to_date("timestamp").alias("date"), "property", lenient_int("value").alias("value")).agg(
+        F.count(F.lit(1)).alias("copies")
     )
 
+    def found(name: str) -> Column:
+        values = F.collect_list(F.when(F.col("property") == name, F.struct("value", "copies")))
+        return F.when(F.size(values) > 0, values)
 
-def _values(props: DataFrame, name: str, alias: str, days: DataFrame) -> DataFrame:
-    """Newest values of one property per item and day, each with the number of rows that carry it."""
-    rows = props.where((F.col("property") == name) & F.col("itemid").isNotNull() & F.col("timestamp").isNotNull())
-    counted = rows.groupBy("itemid", epoch_ms_to_date("timestamp").alias("date"), lenient_int("value").alias("value")).agg(
-        F.count(F.lit(1)).alias("copies")
+    return counted.groupBy("itemid", "date").agg(
+        found(CATEGORY_PROPERTY).alias("_cats"), found(AVAILABILITY_PROPERTY).alias("_avail")
     )
-    dated = counted.groupBy("itemid", "date").agg(F.collect_list(F.struct("value", "copies")).alias("found"))
-    return _per_day(dated, days).select(
-        "itemid", "snapshot_date", F.explode("found").alias("_v")
-    ).select("itemid", "snapshot_date", F.col("_v.value").alias(alias), F.col("_v.copies").alias(f"{alias}_copies"))
 
 
-def _counts(events: DataFrame, days: DataFrame) -> DataFrame:
-    """All-time counts per item up to and including each day; rows without a time count from the start."""
+def _dated_counts(events: DataFrame) -> DataFrame:
+    """Event counts per item and date; rows without a time count from the start."""
     start = F.lit("0001-01-01").cast("date")
-    daily = events.where(F.col("itemid").isNotNull()).groupBy(
+    return events.where(F.col("itemid").isNotNull()).groupBy(
         "itemid", F.coalesce(epoch_ms_to_date("timestamp"), start).alias("date")
     ).agg(*label_counts())
-    so_far = Window.partitionBy("itemid").orderBy("date")
-    totals = [F.sum(c).over(so_far).alias(c) for c in FUNNEL_EVENTS.values()]
-    return _per_day(daily.select("itemid", "date", *totals), days)
 
 
 def fact_snapshots(cats: DataFrame, events: DataFrame, props: DataFrame, days: DataFrame) -> DataFrame:
@@ -69,12 +55,32 @@ def fact_snapshots(cats: DataFrame, events: DataFrame, props: DataFrame, days: D
 
     A snapshot holds what the fact table would hold if the feeds ended with
     that day: same membership, ties and repeats. Later rows never change it.
+    An item's facts are put together once for each date on which they change
+    and repeated for the days until the next change at the very end.
     """
-    members = _values(props, CATEGORY_PROPERTY, "categoryid", days).join(
-        _values(props, AVAILABILITY_PROPERTY, "available", days), ["itemid", "snapshot_date"]
+    by_date = Window.partitionBy("itemid").orderBy("date")
+    so_far = by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    states = _dated_values(props).join(_dated_counts(events), ["itemid", "date"], "full").select(
+        "itemid",
+        "date",
+        F.lead("date").over(by_date).alias("_until"),
+        *[F.last(c, ignorenulls=True).over(so_far).alias(c) for c in ("_cats", "_avail")],
+        *[narrow_count(F.coalesce(F.sum(c).over(so_far), F.lit(0))).alias(c) for c in FUNNEL_EVENTS.values()],
+    )
+    # Items without a category or an availability so far drop out here.
+    members = states.withColumn("_c", F.explode("_cats")).withColumn("_a", F.explode("_avail")).withColumns(
+        {"categoryid": F.col("_c.value"), "available": F.col("_a.value"), "_copies": F.col("_c.copies") * F.col("_a.copies")}
+    ).drop("_cats", "_avail", "_c", "_a")
+    # One row with all days: a calendar, however large the feeds are.
+    calendar = days.agg(F.collect_set("snapshot_date").alias("_days"))
+
+    def valid(day: Column) -> Column:
+        return (day >= F.col("date")) & (F.col("_until").isNull() | (day < F.col("_until")))
+
+    return (
+        with_parent(members, cats)
+        .join(F.broadcast(calendar))
+        .withColumn("snapshot_date", F.explode(F.filter("_days", valid)))
+        .withColumn("_copy", F.explode(F.array_repeat(F.lit(1), F.col("_copies").cast("int"))))
+        .select("snapshot_date", *ITEM_COLUMNS)
     )
-    counted = members.join(_counts(events, days), ["itemid", "snapshot_date"], "left")
-    copies = F.array_repeat(F.lit(1), (F.col("categoryid_copies") * F.col("available_copies")).cast("int"))
-    rows = with_parent(counted, cats).withColumn("_copy", F.explode(copies))
-    filled = {c: narrow_count(F.coalesce(c, F.lit(0))) for c in FUNNEL_EVENTS.values()}
-    return rows.withColumns(filled).select("snapshot_date", *ITEM_COLUMNS)
