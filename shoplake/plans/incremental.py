@@ -1,23 +1,23 @@
 """Incremental refresh of the item fact table, one UTC day at a time.
 
 Instead of rebuilding from all history, each run reads only one day's new
-event and property rows and merges them into a stored state:
-
-* ``event`` rows: per item and exact label, the number of event rows (sums
-  across days);
-* ``categoryid`` and ``available`` rows: per item, the values read
-  leniently on the newest date seen so far, with how many rows carry each
-  (a newer date replaces them, the same date adds to them).
-
-Each run writes its state version as partition ``run=<number>/day=<day>`` of
-the state table with dynamic partition overwrite, which commits the partition
-only when the run's job succeeds. A present partition therefore marks its day
-as applied: a rerun of an applied day changes nothing and a restart resumes
-at the first unapplied day. A day that arrives after later ones is merged into
-the newest state like any other. The fact table is derived
-from the latest state: every combination of an item's newest category rows
-and availability rows (copies multiplied), its category's tree rows and its
-counts, as the full rebuild gives.
+event and property rows and adds what they say to a stored state:
+
+* ``event`` rows: per item and exact label, the number of event rows;
+* ``categoryid`` and ``available`` rows: per item and date, the values read
+  leniently, with how many rows carry each;
+* one ``applied`` row, so that a day without any of these is stored too.
+
+Each run writes its rows as partition ``run=<number>/day=<day>`` of the state
+table with dynamic partition overwrite, which commits the partition only when
+the run's job succeeds. A present partition therefore marks its day as applied:
+a rerun of an applied day changes nothing and a restart resumes at the first
+unapplied day. Earlier partitions are never copied, so a run costs as much as
+its day has rows, however much the state holds. Reading the state adds the
+counts up and keeps each item's values of its newest date, in whichever order
+the days arrived. The fact table is derived from that: every combination of an
+item's newest category rows and availability rows (copies multiplied), its
+category's tree rows and its counts, as the full rebuild gives.
 """
 
 from __future__ import annotations
@@ -31,11 +31,17 @@ from pyspark.sql.utils import AnalysisException
 
 from shoplake.functions import MS_PER_DAY, epoch_ms_to_date, lenient_int
 from shoplake.operators.facts import ITEM_COLUMNS, with_parent
+from shoplake.operators.history import latest_rows
 from shoplake.schemas import AVAILABILITY_PROPERTY, CATEGORY_PROPERTY, FUNNEL_EVENTS
-from shoplake.sources import category_tree, item_properties, read_lake, run_dir, shop_events, write_lake
+from shoplake.sources import category_tree, item_properties, overwrite_partitions, read_lake, run_dir, shop_events, write_lake
 
 STATE_SCHEMA = "kind string, itemid int, date date, value int, label string, n long"
 EVENT_KIND = "event"
+APPLIED_KIND = "applied"
+#: Most files that one day adds to the state.
+DAY_FILES = 16
+#: Partition column of feeds that are stored by UTC day.
+FEED_DAY = "feed_day"
 
 
 def _day_bounds(day: dt.date) -> tuple[int, int]:
@@ -48,31 +54,26 @@ def day_rows(df: DataFrame, day: dt.date, first: bool) -> DataFrame:
 
     The bounds are literals on the raw millisecond column, so the filter
     reaches the Parquet scan. They are a day wider before the start, because
-    dates before 1970 round toward it; the date itself decides.
+    dates before 1970 round toward it; the date itself decides. Of a feed that
+    is stored by day, only that day's partition is read.
     """
     start, end = _day_bounds(day)
     near = (F.col("timestamp") >= F.lit(start - MS_PER_DAY)) & (F.col("timestamp") < F.lit(end))
     cond = near & (epoch_ms_to_date("timestamp") == F.lit(day))
+    if FEED_DAY in df.columns:
+        cond = F.col(FEED_DAY) == F.lit(day)
     if first:
-        cond = cond | F.col("timestamp").isNull()
+        cond = cond | F.col(FEED_DAY if FEED_DAY in df.columns else "timestamp").isNull()
     return df.where(cond)
 
 
 def day_parts(events: DataFrame, props: DataFrame) -> DataFrame:
-    """One day's rows in the state layout.
-
-    Event rows count once each and are summed by the merge. Property rows
-    are first reduced to one row per (kind, item, date, value) with a
-    map-side combined count, so an item with very many rows in a day never
-    reaches the merge as a long list.
-    """
-    counted = events.where(F.col("itemid").isNotNull() & F.col("event").isin(*FUNNEL_EVENTS)).select(
-        F.lit(EVENT_KIND).alias("kind"),
-        "itemid",
-        F.lit(None).cast("date").alias("date"),
-        F.lit(None).cast("int").alias("value"),
-        F.col("event").alias("label"),
-        F.lit(1).cast("long").alias("n"),
+    """What one day's rows add to the state, equal rows counted and combined map-side."""
+    counted = (
+        events.where(F.col("itemid").isNotNull() & F.col("event").isin(*FUNNEL_EVENTS))
+        .groupBy("itemid", F.col("event").alias("label"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .select(F.lit(EVENT_KIND).alias("kind"), "itemid", F.lit(None).cast("date").alias("date"), F.lit(None).cast("int").alias("value"), "label", "n")
     )
     valued = props.where(
         F.col("property").isin(CATEGORY_PROPERTY, AVAILABILITY_PROPERTY)
@@ -87,31 +88,12 @@ def day_parts(events: DataFrame, props: DataFrame) -> DataFrame:
     return counted.unionByName(valued)
 
 
-def merge_state(state: DataFrame, parts: DataFrame) -> DataFrame:
-    """Fold a day's rows into the stored state in one aggregation pass per kind.
-
-    Counts add up (combined map-side). For values, each (kind, item) keeps
-    the rows of its newest date: the group holds only the stored
-    newest-date values and the day's new rows of that item, so gathering it
-    stays small; equal values are then summed without another shuffle.
-    """
-    both = state.unionByName(parts)
-    counts = (
-        both.where(F.col("kind") == EVENT_KIND)
-        .groupBy("kind", "itemid", "label")
-        .agg(F.sum("n").alias("n"))
-        .select("kind", "itemid", F.lit(None).cast("date").alias("date"), F.lit(None).cast("int").alias("value"), "label", "n")
-    )
-    grouped = both.where(F.col("kind") != EVENT_KIND).groupBy("kind", "itemid").agg(
-        F.max("date").alias("_newest"), F.collect_list(F.struct("date", "value", "n")).alias("_values")
-    )
-    newest = (
-        grouped.select("kind", "itemid", F.explode(F.filter("_values", lambda v: v["date"] == F.col("_newest"))).alias("v"))
-        .groupBy("kind", "itemid", F.col("v.date").alias("date"), F.col("v.value").alias("value"))
-        .agg(F.sum("v.n").alias("n"))
-        .select("kind", "itemid", "date", "value", F.lit(None).cast("string").alias("label"), "n")
-    )
-    return counts.unionByName(newest)
+def merge_parts(parts: DataFrame) -> DataFrame:
+    """The state that the parts of several days make together: summed counts and each item's newest values."""
+    counts = parts.where(F.col("kind") == EVENT_KIND)
+    newest = latest_rows(parts.where(F.col("kind").isin(CATEGORY_PROPERTY, AVAILABILITY_PROPERTY)), ["kind", "itemid"], "date")
+    keys = ["kind", "itemid", "date", "value", "label"]
+    return counts.unionByName(newest).groupBy(*keys).agg(F.sum("n").alias("n"))
 
 
 def facts_from_state(state: DataFrame, cats: DataFrame) -> DataFrame:
@@ -154,11 +136,11 @@ def pending_days(events: DataFrame, props: DataFrame) -> list[dt.date]:
 def read_state(spark: SparkSession, root: str, run: int) -> DataFrame:
     """The state as run number ``run`` left it."""
     states = spark.read.schema(f"{STATE_SCHEMA}, run int, day date").parquet(f"{root}/state")
-    return states.where(F.col("run") == F.lit(run)).drop("run", "day")
+    return merge_parts(states.where(F.col("run") <= F.lit(run)).drop("run", "day"))
 
 
 def apply_day(spark: SparkSession, root: str, events: DataFrame, props: DataFrame, day: dt.date) -> None:
-    """Merge one day's rows into the newest state and store the result; an applied day changes nothing.
+    """Store what one day's rows add to the state; an applied day changes nothing.
 
     Days may arrive in any order: counts add up, and older property rows never
     replace newer ones.
@@ -167,11 +149,11 @@ def apply_day(spark: SparkSession, root: str, events: DataFrame, props: DataFram
     if day in {applied for _, applied in runs}:
         return
     parts = day_parts(day_rows(events, day, not runs), day_rows(props, day, not runs))
-    last = runs[-1][0] if runs else 0
-    state = read_state(spark, root, last) if runs else spark.createDataFrame([], STATE_SCHEMA)
+    mark = spark.range(1).select(F.lit(APPLIED_KIND).alias("kind"))
     (
-        merge_state(state, parts)
-        .withColumns({"run": F.lit(last + 1), "day": F.lit(day)})
+        parts.unionByName(mark, allowMissingColumns=True)
+        .withColumns({"run": F.lit(runs[-1][0] + 1 if runs else 1), "day": F.lit(day)})
+        .coalesce(DAY_FILES)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("run", "day")
@@ -192,13 +174,20 @@ def refresh(spark: SparkSession, root: str, events: DataFrame, props: DataFrame,
     return read_lake(spark, f"{root}/items")
 
 
+def stored_by_day(df: DataFrame, path: str) -> DataFrame:
+    """Store feed rows in one partition per UTC day, as a daily feed arrives, and open them."""
+    dated = df.withColumn(FEED_DAY, epoch_ms_to_date("timestamp"))
+    overwrite_partitions(dated, path, FEED_DAY)
+    return df.sparkSession.read.schema(dated.schema).parquet(path)
+
+
 def incremental_item_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the item fact table by applying the feeds one UTC day at a time."""
     root = run_dir(spark, "incremental-facts")
     return refresh(
         spark,
         root,
-        shop_events(spark, data_dir),
-        item_properties(spark, data_dir),
+        stored_by_day(shop_events(spark, data_dir), f"{root}/feeds/events"),
+        stored_by_day(item_properties(spark, data_dir), f"{root}/feeds/props"),
         category_tree(spark, data_dir),
     )
