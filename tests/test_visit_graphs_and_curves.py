@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from shoplake.operators import importance, levels, sequences, sketches
 from shoplake.plans import baskets, estimates, learning
 from shoplake.sources import shop_events
+from shoplake.sources.workspace import stored
 from table_helpers import duck, sf_dir
 
 
@@ -78,6 +79,26 @@ def test_item_importance(spark):
     assert importance.item_importance(table.limit(0), ["visit"], "item").count() == 0
 
 
+@pytest.mark.parametrize("group_items", [1000, 3])
+def test_item_importance_over_several_blocks(spark, group_items):
+    draw = random.Random(4)
+    groups = [draw.choices("abcdefghijklmnopqrstuvwxyz", k=draw.randrange(1, 9)) for _ in range(60)] + [["A"]]
+    table = spark.createDataFrame([(k, k % 7, i) for k, g in enumerate(groups) for i in g], "visitor long, visit int, item string")
+    found = importance.item_importance(table, ["visitor", "visit"], "item", block_rows=40, group_items=group_items)
+    found = {r["item"]: r["importance"] for r in found.collect()}
+    want = exact_importance(groups)
+    assert found.keys() == want.keys() and all(abs(found[k] / want[k] - 1) < 1e-3 for k in want)
+
+
+def test_steps_of_item_importance_move_few_rows(spark, monkeypatch):
+    kept = []
+    monkeypatch.setattr(importance, "stored", lambda df: kept.append(stored(df)) or kept[-1])
+    table = spark.range(5000).select((F.col("id") % 1000).alias("visit"), F.pmod(F.xxhash64("id"), F.lit(900)).alias("item"))
+    assert importance.item_importance(table, ["visit"], "item").count() > 800
+    # What the last step stored: one row for the only place of items and one for the only block of groups.
+    assert kept[-1].count() == 2
+
+
 def test_item_importance_of_the_log(spark):
     folder = sf_dir("sf0.001")
     visits = defaultdict(set)
