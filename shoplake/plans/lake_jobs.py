@@ -33,6 +33,7 @@ from shoplake.sources import (
     shop_events,
     write_lake,
 )
+from shoplake.sources.lake import AS_THEY_LIE, COMPRESSION
 
 # File counts of the lake tables when none is given.
 CATEGORY_FILES = 4
@@ -40,6 +41,9 @@ EVENT_FILES = 24
 PROPERTY_FILES = 24
 ITEM_FILES = 24
 
+# Visitors whose ids every task can hold while their events are erased.
+SHORT_LIST = 2_000_000
+
 # Default warehouse database and table names.
 DEFAULT_DATABASE = "ecommerce_data"
 LAKE_TABLES = ("cats", "events", "props", "items")
@@ -71,7 +75,7 @@ class LakePaths:
 
 def ingest_categories_job(raw: DataFrame, output: str, files: int | None = CATEGORY_FILES) -> None:
     """Type the category feed and store it unchanged as Parquet at ``output``."""
-    write_lake(conversions.lake_categories(raw), output, files)
+    write_lake(conversions.lake_categories(raw), output, files, scanned=True)
 
 
 def _erasure_stopped(spark: SparkSession, events: str) -> bool:
@@ -89,12 +93,12 @@ def ingest_events_job(raw: DataFrame, output: str, files: int | None = EVENT_FIL
     """
     if _erasure_stopped(raw.sparkSession, output):
         raw.sparkSession.range(0).write.mode("overwrite").parquet(f"{output}-kept-note")
-    write_lake(conversions.lake_events(raw), output, files)
+    write_lake(conversions.lake_events(raw), output, files, scanned=True)
 
 
 def ingest_properties_job(raw: DataFrame, output: str, files: int | None = PROPERTY_FILES) -> None:
     """Type the property feed, swap its time for a trailing UTC date, store it at ``output``."""
-    write_lake(conversions.lake_properties(raw), output, files)
+    write_lake(conversions.lake_properties(raw), output, files, scanned=True)
 
 
 def item_facts_job(spark: SparkSession, lake: LakePaths, files: int | None = ITEM_FILES) -> None:
@@ -175,6 +179,14 @@ def column_summary(table: DataFrame, name: str) -> DataFrame:
     )
 
 
+def without_visitors(events: DataFrame, visitors: DataFrame) -> DataFrame:
+    """The events of all visitors but the listed ones; a list that is not very long leaves the events where they are."""
+    listed = visitors.select("visitorid").where(F.col("visitorid").isNotNull()).distinct()
+    if listed.limit(SHORT_LIST + 1).count() <= SHORT_LIST:
+        listed = F.broadcast(listed)
+    return events.join(listed, "visitorid", "left_anti").select(schemas.LAKE_EVENTS.fieldNames())
+
+
 def erase_visitors_job(
     spark: SparkSession,
     lake: LakePaths,
@@ -192,14 +204,10 @@ def erase_visitors_job(
     tables of events and items are replaced.
     """
     copy, note = f"{lake.events}-kept", f"{lake.events}-kept-note"
-    listed = visitors.select("visitorid").where(F.col("visitorid").isNotNull()).distinct()
     if not _erasure_stopped(spark, lake.events):
-        read_lake(spark, lake.events).join(listed, "visitorid", "left_anti").select(
-            schemas.LAKE_EVENTS.fieldNames()
-        ).write.mode("overwrite").parquet(copy)
+        without_visitors(read_lake(spark, lake.events), visitors).write.mode("overwrite").parquet(copy, compression=COMPRESSION)
         spark.range(1).write.mode("overwrite").parquet(note)
-    kept = read_lake(spark, copy).join(listed, "visitorid", "left_anti").select(schemas.LAKE_EVENTS.fieldNames())
-    write_lake(kept, lake.events, EVENT_FILES)
+    write_lake(without_visitors(read_lake(spark, copy), visitors), lake.events, AS_THEY_LIE)
     spark.range(0).write.mode("overwrite").parquet(note)
     spark.createDataFrame([], schemas.LAKE_EVENTS).write.mode("overwrite").parquet(copy)
     item_facts_job(spark, lake)

@@ -9,22 +9,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Smaller files than with Spark's default, as a table is stored in the lake and again in the warehouse.
+COMPRESSION = "zstd"
+#: Number of files that leaves every row in the task that has it.
+AS_THEY_LIE = 0
+
 
 def read_lake(spark: SparkSession, path: str) -> DataFrame:
     """Open a lake table; its schema comes from the Parquet footers."""
     return spark.read.parquet(path)
 
 
-def spread(df: DataFrame, files: int | None) -> DataFrame:
-    """Round-robin rows into ``files`` partitions, or let the optimizer rebalance them."""
+def spread(df: DataFrame, files: int | None, scanned: bool = False) -> DataFrame:
+    """Round-robin rows into ``files`` partitions, or let the optimizer rebalance them.
+
+    ``scanned`` rows come straight from files. Where these are read in as many parts or more, the parts are only put together.
+    """
     if files is None:
         return df.hint("rebalance")
+    if files == AS_THEY_LIE:
+        return df
+    if scanned and df.rdd.getNumPartitions() >= files:
+        return df.coalesce(files)
     return df.repartition(files)
 
 
-def write_lake(df: DataFrame, path: str, files: int | None = None) -> None:
+def write_lake(df: DataFrame, path: str, files: int | None = None, scanned: bool = False) -> None:
     """Replace the lake table at ``path`` with the rows of ``df`` as Parquet."""
-    spread(df, files).write.mode("overwrite").parquet(path)
+    spread(df, files, scanned).write.mode("overwrite").parquet(path, compression=COMPRESSION)
 
 
 def overwrite_partitions(df: DataFrame, path: str, partition_col: str) -> None:
@@ -49,6 +61,8 @@ def publish_table(df: DataFrame, name: str, database: str, location: str | None
     a table whose folder survived an earlier session.
     """
     writer = df.write.mode("overwrite").format(fmt)
+    if fmt == "parquet":
+        writer = writer.option("compression", COMPRESSION)
     if location is not None:
         writer = writer.option("path", location)
     writer.saveAsTable(f"{database}.{name}")

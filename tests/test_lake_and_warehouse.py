@@ -11,12 +11,14 @@ import pyarrow.parquet as pq
 import pyspark
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 import shoplake
 from shoplake import jobs, schemas
 from shoplake.operators import conversions, facts, profiles, snapshots
 from shoplake.plans import lake_jobs
 from shoplake.sources import overwrite_partitions, read_lake, write_lake
+from shoplake.sources.lake import spread
 from table_helpers import sf_dir, spark_rows
 
 D = 86_400_000
@@ -111,6 +113,31 @@ def test_an_incomplete_lake_is_not_published(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
+def test_scanned_parts_are_stored_without_a_shuffle(spark, tmp_path):
+    rows = spark.range(0, 300, numPartitions=6).select(F.col("id").cast("int").alias("categoryid"), F.lit(1).alias("parentid"))
+    assert "Exchange" not in spread(rows, 3, scanned=True)._jdf.queryExecution().executedPlan().toString()
+    for files in (3, 9):
+        lake_jobs.ingest_categories_job(rows, f"{tmp_path}/{files}", files)
+        found = list((tmp_path / str(files)).glob("*.parquet"))
+        assert len(found) == files and read_lake(spark, f"{tmp_path}/{files}").count() == 300
+        assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in found} == {"ZSTD"}
+
+
+def test_a_short_list_is_erased_without_shuffling_events(spark, monkeypatch):
+    events = conversions.lake_events(spark.createDataFrame(EVENTS, schemas.RAW_EVENTS))
+    gone = spark.createDataFrame([(2,), (2,), (None,)], "visitorid int")
+    want = spark_rows(events.where("visitorid is null or visitorid <> 2"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for most, join in ((2, "BroadcastHashJoin"), (0, "SortMergeJoin")):
+            monkeypatch.setattr(lake_jobs, "SHORT_LIST", most)
+            left = lake_jobs.without_visitors(events, gone)
+            assert join in left._jdf.queryExecution().executedPlan().toString()
+            assert spark_rows(left) == want
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_erasure_and_its_rerun_after_a_stop(spark, tmp_path, monkeypatch):
     lake = _lake(spark, tmp_path / "lake")
     lake_jobs.publish_tables_job(spark, lake, "erasure_test")
