@@ -10,17 +10,21 @@ A group too large for a block stays with the places of its items, which add up t
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark import StorageLevel, TaskContext
+from pyspark import StorageLevel, TaskContext, cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoplake.sources.workspace import stored
 
+# Workers get these functions with each task, so they need no copy of the library.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 FOLLOWED = 0.85
 #: Largest relative error of an item's importance.
 TOLERANCE = 5e-4
