@@ -16,7 +16,7 @@ from pyspark.sql import SparkSession
 
 from shoplake import schemas
 from shoplake.plans import lake_jobs
-from shoplake.sources import read_csv_feed
+from shoplake.sources import finely_split, read_csv_feed
 
 INGESTS = {
     "ingest-categories": (lake_jobs.ingest_categories_job, schemas.RAW_CATEGORIES, lake_jobs.CATEGORY_FILES),
@@ -68,7 +68,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"shoplake {args.job}").getOrCreate()
     if args.job in INGESTS:
         ingest, schema, _ = INGESTS[args.job]
-        ingest(read_csv_feed(spark, args.source, schema), args.output, args.files)
+        with finely_split(spark, args.files):
+            ingest(read_csv_feed(spark, args.source, schema), args.output, args.files)
         return
     lake = lake_jobs.LakePaths(args.lake)
     if args.job == "item-facts":

@@ -23,6 +23,7 @@ from shoplake.plans.facts import ITEM_FACTS_SQL
 from shoplake.plans.sqltext import date_of_ms, lenient
 from shoplake.sources import (
     category_tree,
+    finely_split,
     item_properties,
     overwrite_partitions,
     publish_external,
@@ -236,14 +237,16 @@ def full_refresh_from_csv(
     spark: SparkSession, source_root: str, lake_root: str, database: str = DEFAULT_DATABASE
 ) -> DataFrame:
     """Full refresh from CSV feeds under ``source_root``: ``cats/``, ``events/`` and ``props/``."""
-    return full_refresh_job(
-        spark,
-        read_csv_feed(spark, f"{source_root}/cats/*", schemas.RAW_CATEGORIES),
-        read_csv_feed(spark, f"{source_root}/events/*", schemas.RAW_EVENTS),
-        read_csv_feed(spark, f"{source_root}/props/*", schemas.RAW_PROPERTIES),
-        lake_root,
-        database,
-    )
+    cats = read_csv_feed(spark, f"{source_root}/cats/*", schemas.RAW_CATEGORIES)
+    events = read_csv_feed(spark, f"{source_root}/events/*", schemas.RAW_EVENTS)
+    props = read_csv_feed(spark, f"{source_root}/props/*", schemas.RAW_PROPERTIES)
+    lake = LakePaths(lake_root)
+    with finely_split(spark, max(EVENT_FILES, PROPERTY_FILES)):
+        ingest_categories_job(cats, lake.cats)
+        ingest_events_job(events, lake.events)
+        ingest_properties_job(props, lake.props)
+    item_facts_job(spark, lake)
+    return publish_tables_job(spark, lake, database)
 
 
 # Queries over a data folder of feed tables. Each run writes under its own

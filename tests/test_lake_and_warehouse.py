@@ -123,6 +123,22 @@ def test_scanned_parts_are_stored_without_a_shuffle(spark, tmp_path):
         assert {pq.ParquetFile(f).metadata.row_group(0).column(0).compression for f in found} == {"ZSTD"}
 
 
+def test_a_csv_feed_is_stored_without_a_shuffle(spark, tmp_path):
+    files = 3 * spark.sparkContext.defaultParallelism
+    (tmp_path / "events").mkdir()
+    lines = [f"{n},{n},view,1," for n in range(100_000, 130_000)]
+    (tmp_path / "events" / "1.csv").write_text("\n".join(["timestamp,visitorid,event,itemid,transactionid", *lines]))
+    spark.conf.set("spark.sql.files.openCostInBytes", "1k")
+    try:
+        jobs.main(["ingest-events", "--source", f"{tmp_path}/events", "--output", f"{tmp_path}/lake", "--files", str(files)])
+    finally:
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+    stored = sorted(pq.read_table(f)["visitorid"].to_pylist() for f in (tmp_path / "lake").glob("*.parquet"))
+    # Every file holds lines that followed each other in the feed.
+    assert len(stored) == files and [n for part in stored for n in sorted(part)] == list(range(100_000, 130_000))
+
+
 def test_a_short_list_is_erased_without_shuffling_events(spark, monkeypatch):
     events = conversions.lake_events(spark.createDataFrame(EVENTS, schemas.RAW_EVENTS))
     gone = spark.createDataFrame([(2,), (2,), (None,)], "visitorid int")
